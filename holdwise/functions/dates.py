@@ -31,7 +31,7 @@ def date_text(c: Column | str) -> Column:
 
 def _ymd_date(year: Column, month: Column, day: Column) -> Column:
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def roc_to_date(t: Column, pattern: str = ROC_DATE) -> Column:
@@ -52,9 +52,9 @@ def parse_report_date(c: Column | str) -> Column:
     """Report date text in western or ROC calendar form -> date, else null."""
     t = date_text(c)
     return F.coalesce(
-        F.when(t.rlike(SLASH_DATE), F.try_to_date(t, F.lit("yyyy/M/d"))),
-        F.when(t.rlike(DASH_DATE), F.try_to_date(t, F.lit("yyyy-M-d"))),
-        F.when(t.rlike(COMPACT_DATE), F.try_to_date(t, F.lit("yyyyMMdd"))),
+        F.when(t.rlike(SLASH_DATE), F.try_to_date(t, "yyyy/M/d")),
+        F.when(t.rlike(DASH_DATE), F.try_to_date(t, "yyyy-M-d")),
+        F.when(t.rlike(COMPACT_DATE), F.try_to_date(t, "yyyyMMdd")),
         roc_to_date(t),
     )
 
