@@ -82,13 +82,14 @@ def sheet_file_ids(sheet_cells: DataFrame) -> DataFrame:
     return sheet_cells.select("file_id").distinct()
 
 
-def stage_files(report_files: DataFrame, upload_rows: DataFrame, sheet_cells: DataFrame) -> DataFrame:
+def stage_files(report_files: DataFrame, rows: DataFrame, sheet_cells: DataFrame) -> DataFrame:
     """One status row per staged file whose content arrived as delivered rows (or none).
 
-    Nothing is written; bad files stay listed with their error.
+    ``rows`` are the files' holdings rows (``file_rows``). Nothing is
+    written; bad files stay listed with their error.
     """
     files = report_files.join(sheet_file_ids(sheet_cells), "file_id", "left_anti")
-    summary = file_summary(file_rows(upload_rows))
+    summary = file_summary(rows)
     joined = files.join(summary, "file_id", "left")
     error = (F.when(~accepted_suffix("filename"), F.lit("unsupported"))
              .when(F.coalesce(F.col("n_rows"), F.lit(0)) == 0, F.lit("no holdings"))

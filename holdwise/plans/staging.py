@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from holdwise.functions.dates import display_date, iso_weekday, previous_weekday
 from holdwise.functions.labels import layout_label
 from holdwise.operators import staging as S
+from holdwise.session import checkpoint_root
 from holdwise.sources.tables import read_table
 
 
 class Upload:
-    """The staged-upload tables of one folder, with the derived frames cached per instance."""
+    """The staged-upload tables of one folder, with the derived frames kept per instance.
+
+    The de-duplicated file rows and the per-file status feed every later
+    step (key checks, observations, conflicts, backfill, upsert), so each is
+    computed once and checkpointed into the session's checkpoint folder:
+    later steps read the written copy instead of re-running the staging
+    plan, and a lost executor recomputes nothing before that point.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -26,13 +34,16 @@ class Upload:
     @property
     def rows(self) -> DataFrame:
         if self._rows is None:
-            self._rows = S.file_rows(self.upload_rows)
+            checkpoint_root(self.spark)
+            self._rows = S.file_rows(self.upload_rows).checkpoint(eager=True)
         return self._rows
 
     @property
     def staged(self) -> DataFrame:
         if self._staged is None:
-            self._staged = S.stage_files(self.report_files, self.upload_rows, self.sheet_cells)
+            checkpoint_root(self.spark)
+            self._staged = S.stage_files(self.report_files, self.rows,
+                                         self.sheet_cells).checkpoint(eager=True)
         return self._staged
 
     @property
