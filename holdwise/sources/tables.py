@@ -34,3 +34,22 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 def empty_store(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STORED_SCHEMA)
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
+    """One table of ``root`` read as a file stream (new files are picked up as they land).
+
+    A table stored as a folder streams that folder; a table stored as one
+    parquet file streams through a glob matching exactly that file.
+    """
+    from holdwise.sources.store import path_exists
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path_exists(spark, path) and not fs.getFileStatus(fs_path).isDirectory():
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(schema)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.parquet(path)
