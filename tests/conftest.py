@@ -8,17 +8,17 @@ from holdwise.session import build_session
 
 
 def data_dir(sf: str = "sf0.01") -> str:
+    """A table folder below TEST_DATA_DIR (which holds sf0.001, sf0.01 and sf0.1)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="holdwise-test-")
     session = build_session("local[8]", "holdwise-tests", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(ckpt)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="holdwise-test-"))
     yield session
 
 
@@ -27,6 +27,12 @@ def root():
     return data_dir("sf0.01")
 
 
+@pytest.fixture()
+def folder():
+    """A new, empty scratch folder for one test."""
+    return tempfile.mkdtemp(prefix="holdwise-case-")
+
+
 def duck(root_dir: str, sql: str):
     """Run ``sql`` in DuckDB with every table of ``root_dir`` registered as a view."""
     import duckdb
@@ -55,9 +61,16 @@ def normalize_rows(rows):
 
 
 def assert_same_rows(spark_df, root_dir, sql):
+    """The DataFrame holds exactly the rows of ``sql`` (as a multiset, columns in order)."""
     cols, expected = duck(root_dir, sql)
-    got = [tuple(r) for r in spark_df.select(*spark_df.columns).collect()]
+    got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
     g, e = normalize_rows(got), normalize_rows(expected)
     for a, b in zip(g, e):
         assert a == b, (a, b)
+
+
+def rows_of(df, *cols):
+    """Sorted tuples of the given columns (all columns when none given)."""
+    cols = cols or tuple(df.columns)
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
