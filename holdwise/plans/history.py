@@ -186,3 +186,22 @@ def resolve_selection(spark: SparkSession, root: str) -> DataFrame:
     requests = spark.createDataFrame(
         rows, "request_id int, mode string, selection string, metric string")
     return resolve_requests(requests, selector_options(h))
+
+
+RESOLVE_SELECTION_SQL = f"""
+with opts as ({SELECTOR_OPTIONS_SQL}),
+req as (select 1 as request_id, 'target' as mode, 'no such fund' as selection, 'nav' as metric
+        union all select 2, 'bogus', null, null
+        union all select 3, 'account', {BUSIEST_ACCOUNT_SQL}, 'nav'
+        union all select 4, 'account', {BUSIEST_ACCOUNT_SQL}, 'units'),
+r as (select request_id, case when mode in ('target', 'account') then mode else 'target' end as mode,
+             selection, metric from req)
+select cast(request_id as integer) as request_id, mode,
+       case when exists (select 1 from opts o where o.mode = r.mode and o.value = r.selection)
+            then selection
+            else (select value from opts o where o.mode = r.mode and o.rank = 1) end as selection,
+       case when (mode = 'target' and metric in ('units', 'mv_target', 'nav', 'issue_size', 'asset_ratio'))
+              or (mode = 'account' and metric in ('mv_account', 'units', 'nav_ratio')) then metric
+            when mode = 'target' then 'mv_target' else 'mv_account' end as metric
+from r
+"""
