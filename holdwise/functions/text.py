@@ -1,8 +1,10 @@
 """Text cleanup expressions.
 
-Spark's ``trim`` removes only ASCII spaces, while report cells carry
-ideographic spaces (U+3000), no-break spaces and other Unicode white space,
-so trimming is done with one regular expression over an explicit class.
+Spark's default ``trim`` removes only ASCII spaces, while report cells carry
+ideographic spaces (U+3000), no-break spaces and other Unicode white space.
+Trimming therefore passes the full set of Unicode white-space characters to
+``trim`` (a character-set trim, no regular expression); removing white space
+inside text uses a regular-expression class of the same characters.
 """
 
 from __future__ import annotations
@@ -19,6 +21,11 @@ WHITESPACE_CLASS = (r"\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{
 EDGE_WHITESPACE = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
 ANY_WHITESPACE = rf"[{WHITESPACE_CLASS}]"
 
+# The same characters as a plain string, for the character-set trim.
+WHITESPACE_CHARS = "".join(
+    chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680,
+                     *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def ustrip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (null stays null)."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
