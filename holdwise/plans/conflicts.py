@@ -97,3 +97,43 @@ with c as ({NAV_CONFLICTS_SQL})
 select batch_id, count(distinct isin) as affected_isins, count(*) as differences,
        count(distinct file_id) as files from c group by batch_id
 """
+
+
+def _with_conflicts(select: str) -> str:
+    """SQL over the staged files (``staged``) and the conflict rows (``c``)."""
+    from holdwise.plans.staging import STAGED_SQL
+    return f"""
+with c as ({NAV_CONFLICTS_SQL}), {STAGED_SQL}
+{select}
+"""
+
+
+def _observation_lookup_sql() -> str:
+    from holdwise.plans.staging import OBSERVATIONS_SQL, STAGED_SQL
+    return f"""
+with {STAGED_SQL}, {OBSERVATIONS_SQL},
+k as (select distinct isin, report_date from obs)
+select h.isin, h.report_date, h.account_code, h.nav, h.issue_size
+from holdings h where exists (select 1 from k where k.isin = h.isin and k.report_date = h.report_date)
+"""
+
+
+OBSERVATION_LOOKUP_SQL = _observation_lookup_sql()
+
+CONFLICT_REVIEW_PLAN_SQL = _with_conflicts("""
+select s.file_id, s.batch_id,
+       case when coalesce(n.k, 0) > 0 then 'hold' else 'write' end as action, coalesce(n.k, 0) as conflicts
+from staged s left join (select file_id, count(*) as k from c group by file_id) n using (file_id)
+where s.selected and s.valid
+""")
+
+STAGING_SUMMARY_SQL = _with_conflicts("""
+select s.batch_id,
+       count(*) filter (where s.valid and s.selected) as valid_selected,
+       count(*) filter (where s.valid and not s.selected) as valid_unselected,
+       count(*) filter (where not s.valid) as invalid,
+       coalesce(max(x.affected_isins), 0) as affected_isins, coalesce(max(x.differences), 0) as differences
+from staged s left join (select batch_id, count(distinct isin) as affected_isins, count(*) as differences
+                         from c group by batch_id) x using (batch_id)
+group by s.batch_id
+""")

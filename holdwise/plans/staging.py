@@ -270,3 +270,64 @@ select s.file_id, s.batch_id,
        cast(case when s.valid and kv.error is null then s.n_rows else 0 end as bigint) as imported_rows
 from staged s left join kv using (file_id) where s.selected
 """
+
+DISPLAY_DATE_SQL = f"""
+with {STAGED_SQL}
+select file_id, coalesce(strftime(report_date, '%Y/%m/%d'), '—') as shown from staged
+"""
+
+LAYOUT_LABELS_SQL = f"""
+with {STAGED_SQL}
+select file_id, layout, case layout when 'cathay' then '國泰世華' when 'ctbc' then '中信'
+                             else '無法辨識' end as label from staged
+"""
+
+ASSIGN_REPORT_DATE_SQL = f"""
+with {STAGED_SQL},
+a as (select file_id, first(layout order by row_no) as layout, first(report_date order by row_no) as first_date,
+             count(distinct report_date) + max(case when report_date is null then 1 else 0 end) as n_dates
+      from fr group by file_id)
+select file_id, layout, first_date, n_dates,
+       case when layout = 'cathay' then cast(first_date - case isodow(first_date) when 1 then 3 when 7 then 2
+                                                             else 1 end as date)
+            else first_date end as assigned
+from a
+"""
+
+SELECTION_DATE_STATE_SQL = f"""
+with {STAGED_SQL},
+c as (select batch_id,
+             count(*) filter (where selected and valid) as files,
+             count(distinct report_date) filter (where selected and valid)
+               + coalesce(max(case when selected and valid and report_date is null then 1 end), 0) as n_dates,
+             min(report_date) filter (where selected and valid) as d
+      from staged group by batch_id)
+select batch_id, case when files = 0 then 'none' when n_dates > 1 then 'mixed' else 'single' end as state,
+       case when files > 0 and n_dates <= 1 then d end as report_date, files
+from c
+"""
+
+
+def _normalized_columns(prefix: str = "") -> str:
+    from holdwise.plans.common import sql_trim
+    text = ["account_code", "account_name", "isin", "target_name", "target_kind", "class_type",
+            "currency", "remark"]
+    doubles = ["units", "nav", "mv_account", "mv_target", "nav_ratio", "asset_ratio"]
+    cols = []
+    for c in ["file_id", "row_no", "layout", "report_date", "account_code", "account_name", "isin",
+              "target_name", "target_kind", "class_type", "units", "nav", "currency", "mv_account",
+              "mv_target", "issue_size", "nav_ratio", "asset_ratio", "remark"]:
+        if c in text:
+            cols.append(f"nullif({sql_trim(prefix + c)}, '') as {c}")
+        elif c in doubles:
+            cols.append(f"case when isfinite({prefix}{c}) then {prefix}{c} end as {c}")
+        else:
+            cols.append(f"{prefix}{c} as {c}")
+    return ", ".join(cols)
+
+
+NORMALIZE_CANONICAL_SQL = f"""
+with dedup as (select * exclude (rn) from (select *, row_number() over (partition by file_id, row_no) as rn
+                                           from upload_rows) where rn = 1)
+select {_normalized_columns()} from dedup
+"""

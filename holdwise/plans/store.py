@@ -155,3 +155,98 @@ def upsert_impact(spark: SparkSession, root: str) -> DataFrame:
         "report_date", F.col("inserted").cast("bigint"), F.col("updated").cast("bigint"),
         F.col("changed").cast("bigint"),
         F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint").alias("stored_rows"))
+
+
+# ---------------------------------------------------------------- SQL statements
+def _incoming_sql() -> str:
+    """CTEs ending in ``inc`` (incoming rows at effective dates) and ``lw`` (last file per key)."""
+    from holdwise.plans.staging import KEY_VALIDATION_SQL, STAGED_SQL, _normalized_columns
+    cols = ", ".join(f"n.{c}" for c in ["file_id", "row_no", "layout"]) + ", e.effective_date as report_date, " + \
+        ", ".join(f"n.{c}" for c in STORED_COLUMNS if c not in ("report_date",))
+    return f"""
+{STAGED_SQL},
+kv as ({KEY_VALIDATION_SQL}),
+inc as (select {cols}, e.uploaded_at, e.file_seq
+        from (select {_normalized_columns()} from fr) n join eff e using (file_id) join kv using (file_id)
+        where e.selected and e.valid and kv.error is null),
+lw as (select * exclude (rn) from (
+         select *, row_number() over (partition by isin, report_date, account_code
+                                      order by uploaded_at desc, file_seq desc, file_id desc) as rn,
+                count(*) over (partition by isin, report_date, account_code) as files from inc)
+       where rn = 1)"""
+
+
+def _trim(expr: str) -> str:
+    from holdwise.plans.common import sql_trim
+    return sql_trim(expr)
+
+
+_STORED = ", ".join(STORED_COLUMNS)
+_KEPT = f"""(select * from holdings h where not exists (
+    select 1 from lw where lw.isin = {_trim('h.isin')} and lw.report_date = h.report_date
+                       and lw.account_code = {_trim('h.account_code')}))"""
+
+BATCH_LAST_WINS_SQL = f"""
+with {_incoming_sql()}
+select isin, report_date, account_code, file_id, row_no, files from lw
+"""
+
+UPSERT_MERGE_SQL = f"""
+with {_incoming_sql()}
+select {_STORED} from {_KEPT}
+union all
+select {_STORED} from lw
+"""
+
+SCHEMA_EVOLUTION_SQL = f"""
+with {_incoming_sql()}
+select isin, report_date, account_code, null::varchar as layout from {_KEPT}
+union all
+select isin, report_date, account_code, layout from lw
+"""
+
+NEWEST_CLASSIFICATION_SQL = f"""
+with h as (select {_trim('isin')} as isin, report_date, account_code,
+                  nullif({_trim('target_kind')}, '') as k, nullif({_trim('class_type')}, '') as c from holdings),
+kk as (select isin, k, report_date as kind_date from (
+         select *, row_number() over (partition by isin order by report_date desc, account_code) as rn
+         from h where k is not null) where rn = 1),
+cc as (select isin, c, report_date as class_date from (
+         select *, row_number() over (partition by isin order by report_date desc, account_code) as rn
+         from h where c is not null) where rn = 1)
+select i.isin, kk.k as target_kind, kk.kind_date, cc.c as class_type, cc.class_date
+from (select distinct isin from h) i left join kk using (isin) left join cc using (isin)
+"""
+
+CLASSIFICATION_BACKFILL_SQL = f"""
+with {_incoming_sql()},
+nc as ({NEWEST_CLASSIFICATION_SQL})
+select inc.file_id, inc.row_no, inc.isin,
+       coalesce(inc.target_kind, nc.target_kind) as target_kind,
+       coalesce(inc.class_type, nc.class_type) as class_type,
+       inc.target_kind is null and nc.target_kind is not null as kind_filled,
+       inc.class_type is null and nc.class_type is not null as class_filled
+from inc left join nc on nc.isin = inc.isin
+"""
+
+UPSERT_IMPACT_SQL = f"""
+with {_incoming_sql()},
+st as (select *, {_trim('isin')} as ki, {_trim('account_code')} as ka from holdings),
+j as (select lw.report_date, st.ki is not null as present,
+             {" or ".join(f"lw.{c} is distinct from st.{c}" for c in STORED_COLUMNS
+                          if c not in ("isin", "report_date", "account_code"))} as differs
+      from lw left join st on st.ki = lw.isin and st.report_date = lw.report_date and st.ka = lw.account_code)
+select j.report_date, count(*) filter (where not present) as inserted, count(*) filter (where present) as updated,
+       count(*) filter (where present and differs) as changed,
+       coalesce(max(s.n), 0) as stored_rows
+from j left join (select report_date, count(*) as n from holdings group by report_date) s using (report_date)
+group by j.report_date
+"""
+
+REKEY_DEDUPE_SQL = """
+select isin, report_date, account_code, n_source, file_id, nav from (
+  select *, row_number() over (partition by isin, report_date, account_code order by file_id, row_no) as rn,
+         count(*) over (partition by isin, report_date, account_code) as n_source
+  from upload_rows where isin is not null and report_date is not null and account_code is not null)
+where rn = 1
+"""

@@ -41,7 +41,8 @@ def stream_stage_files(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_dir(spark, "status")
     start_status(read_table_stream(spark, root, "upload_rows"), folder,
                  scratch_dir(spark, "status-checkpoint")).awaitTermination()
-    return status_view(spark, folder, read_table(spark, root, "report_files"))
+    return status_view(spark, folder, read_table(spark, root, "report_files"),
+                       read_table(spark, root, "sheet_cells").select("file_id").distinct())
 
 
 def stream_conflict_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +54,29 @@ def stream_conflict_alerts(spark: SparkSession, root: str) -> DataFrame:
     alerts.start(read_table_stream(spark, root, "upload_rows"),
                  scratch_dir(spark, "alerts-checkpoint")).awaitTermination()
     return alerts.current()
+
+
+def _sql():
+    from holdwise.plans.common import sql_trim
+    from holdwise.plans.staging import STAGED_SQL
+    status = f"""
+with {STAGED_SQL}
+select file_id, layout, report_date, valid, error, n_rows from staged
+where file_id in (select file_id from upload_rows)
+"""
+    alerts = f"""
+with {STAGED_SQL},
+o as (select fr.file_id, fr.row_no, {sql_trim('fr.isin')} as isin, e.effective_date as report_date, fr.nav
+      from fr join eff e using (file_id) where e.selected and e.effective_date is not null and isfinite(fr.nav)),
+k as (select distinct isin, report_date from o),
+v as (select isin, report_date, nav from o
+      union all
+      select h.isin, h.report_date, h.nav from holdings h join k using (isin, report_date) where isfinite(h.nav)),
+n as (select isin, report_date, count(distinct nav) as n from v group by isin, report_date)
+select o.file_id, o.row_no, o.isin, o.report_date, o.nav, n.n - 1 as n_values
+from o join n using (isin, report_date) where n.n > 1
+"""
+    return status, alerts
+
+
+STREAM_STAGE_FILES_SQL, STREAM_CONFLICT_ALERTS_SQL = _sql()

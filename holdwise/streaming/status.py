@@ -58,15 +58,22 @@ def start_status(stream: DataFrame, folder: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def status_view(spark: SparkSession, folder: str, report_files: DataFrame) -> DataFrame:
-    """Current status per file from the latest summary of each file."""
+def status_view(spark: SparkSession, folder: str, report_files: DataFrame,
+                sheet_files: DataFrame | None = None) -> DataFrame:
+    """Current status per listed file from its latest summary.
+
+    Files whose content arrived as sheet grids (``sheet_files``) are staged
+    from their grids instead and left out here.
+    """
     if not path_exists(spark, folder):
         return spark.createDataFrame([], "file_id long, layout string, report_date date, "
                                          "valid boolean, error string, n_rows bigint")
     summaries = spark.read.parquet(folder)
     latest = summaries.groupBy("file_id").agg(
         F.max_by(F.struct("n_rows", "layout", "first_date"), F.col("epoch")).alias("s"))
-    joined = latest.join(report_files.select("file_id", "filename"), "file_id", "left")
+    joined = latest.join(report_files.select("file_id", "filename"), "file_id")
+    if sheet_files is not None:
+        joined = joined.join(sheet_files.select("file_id"), "file_id", "left_anti")
     error = (F.when(~accepted_suffix("filename"), F.lit("unsupported"))
              .when(F.col("s.n_rows") == 0, F.lit("no holdings"))
              .when(F.col("s.first_date").isNull(), F.lit("missing date")))

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, rows_of
 from holdwise.plans import (attempts, catalog, conflicts, daily, history, quality, sheets, staging,
-                            store)
+                            store, streams)
 
 CHECKS = {
     "history_trend": (history.history_trend, history.HISTORY_TREND_SQL),
@@ -47,6 +47,28 @@ CHECKS = {
     "merge_results": (attempts.merge_results, attempts.MERGE_RESULTS_SQL),
     "batch_summary": (attempts.batch_summary, attempts.BATCH_SUMMARY_SQL),
     "remaining_files": (attempts.remaining_files, attempts.REMAINING_FILES_SQL),
+    "display_date": (staging.display_date_query, staging.DISPLAY_DATE_SQL),
+    "layout_labels": (staging.layout_labels, staging.LAYOUT_LABELS_SQL),
+    "assign_report_date": (staging.assign_report_date, staging.ASSIGN_REPORT_DATE_SQL),
+    "selection_date_state": (staging.selection_date_state, staging.SELECTION_DATE_STATE_SQL),
+    "normalize_canonical": (staging.normalize_canonical, staging.NORMALIZE_CANONICAL_SQL),
+    "observation_lookup": (conflicts.observation_lookup, conflicts.OBSERVATION_LOOKUP_SQL),
+    "conflict_review_plan": (conflicts.conflict_review_plan, conflicts.CONFLICT_REVIEW_PLAN_SQL),
+    "staging_summary": (conflicts.staging_summary, conflicts.STAGING_SUMMARY_SQL),
+    "numeric_cleanup": (sheets.numeric_cleanup, sheets.NUMERIC_CLEANUP_SQL),
+    "date_normalize": (sheets.date_normalize, sheets.DATE_NORMALIZE_SQL),
+    "market_value_header": (sheets.market_value_header, sheets.MARKET_VALUE_HEADER_SQL),
+    "detect_sheet_format": (sheets.detect_sheet_format, sheets.DETECT_SHEET_FORMAT_SQL),
+    "sheet_metadata": (sheets.sheet_metadata, sheets.SHEET_METADATA_SQL),
+    "batch_last_wins": (store.batch_last_wins, store.BATCH_LAST_WINS_SQL),
+    "upsert_merge": (store.upsert_merge, store.UPSERT_MERGE_SQL),
+    "schema_evolution": (store.schema_evolution, store.SCHEMA_EVOLUTION_SQL),
+    "newest_classification": (store.newest_classification_query, store.NEWEST_CLASSIFICATION_SQL),
+    "classification_backfill": (store.classification_backfill, store.CLASSIFICATION_BACKFILL_SQL),
+    "upsert_impact": (store.upsert_impact, store.UPSERT_IMPACT_SQL),
+    "rekey_dedupe": (store.rekey_dedupe, store.REKEY_DEDUPE_SQL),
+    "stream_stage_files": (streams.stream_stage_files, streams.STREAM_STAGE_FILES_SQL),
+    "stream_conflict_alerts": (streams.stream_conflict_alerts, streams.STREAM_CONFLICT_ALERTS_SQL),
 }
 
 
