@@ -38,7 +38,26 @@ def build_session(master: str | None = None, app_name: str = "holdwise",
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    size_listing(spark)
+    return spark
+
+
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def size_listing(spark: SparkSession) -> None:
+    """Size the file-listing job to the session's cores unless configured.
+
+    Reading a date-partitioned table lists one folder per date with a Spark
+    job; its built-in size (up to 10,000 tasks) makes hundreds of one-folder
+    tasks on a small session, while the session's default parallelism keeps
+    every core busy on a large cluster as well.
+    """
+    if spark.sparkContext.getConf().contains(LISTING_PARALLELISM):
+        return
+    cores = max(int(spark.sparkContext.defaultParallelism), 1)
+    spark.conf.set(LISTING_PARALLELISM, str(cores))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
