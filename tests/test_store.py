@@ -98,6 +98,8 @@ def test_interrupted_swap_is_finished_by_recover(spark, folder):
     assert table(store)[0][3] == 10.0  # live table untouched so far
     assert HoldingsStore(spark, store.path).recover() == 1
     assert table(store) == [("F1", D1, "A1", 7.0, None, None), ("F2", D2, "A1", 10.0, None, None)]
+    assert HoldingsStore(spark, store.path).recover() == 0
+    assert table(store) == [("F1", D1, "A1", 7.0, None, None), ("F2", D2, "A1", 10.0, None, None)]
 
 
 def test_last_wins_follows_upload_order(spark):
