@@ -88,3 +88,23 @@ def test_total_text_rounds_half_away_from_zero(spark):
     got = [r[0] for r in df.select(total_text(F.col("v"), 2)).collect()]
     assert got[0] == "總計 1,234.50"
     assert got[2] == "總計 0.00"
+
+
+def test_data_url_payloads(spark):
+    from holdwise.functions.payload import payload_bytes, payload_error
+    values = ["data:application/octet-stream;base64,SGVsbG8=", "data:x;base64,SGVsbG8", "no comma",
+              "data:x;base64,@@@@", "data:x;base64,", None]
+    df = one_column(spark, values)
+    got = [(None if r[0] is None else bytes(r[0]), r[1]) for r in
+           df.orderBy("i").select(payload_bytes("v"), payload_error("v")).collect()]
+    assert got == [(b"Hello", None), (None, "invalid upload"), (None, "invalid upload"),
+                   (None, "invalid upload"), (b"", None), (None, "invalid upload")]
+
+
+def test_find_isin_column():
+    from holdwise.functions.payload import find_isin_column
+    assert find_isin_column(["ISIN CODE", "Isin", "name"]) == "Isin"
+    assert find_isin_column(["x", "ISIN CODE"]) == "ISIN CODE"
+    assert find_isin_column(["a_isin_b", "I-S-I-N", "[ISIN]"]) == "[ISIN]"
+    with pytest.raises(ValueError):
+        find_isin_column(["name", "code"])
