@@ -69,6 +69,7 @@ CHECKS = {
     "rekey_dedupe": (store.rekey_dedupe, store.REKEY_DEDUPE_SQL),
     "stream_stage_files": (streams.stream_stage_files, streams.STREAM_STAGE_FILES_SQL),
     "stream_conflict_alerts": (streams.stream_conflict_alerts, streams.STREAM_CONFLICT_ALERTS_SQL),
+    "parse_ctbc": (sheets.parse_ctbc, sheets.PARSE_CTBC_SQL),
 }
 
 
