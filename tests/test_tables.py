@@ -70,6 +70,9 @@ CHECKS = {
     "stream_stage_files": (streams.stream_stage_files, streams.STREAM_STAGE_FILES_SQL),
     "stream_conflict_alerts": (streams.stream_conflict_alerts, streams.STREAM_CONFLICT_ALERTS_SQL),
     "parse_ctbc": (sheets.parse_ctbc, sheets.PARSE_CTBC_SQL),
+    "parse_cathay": (sheets.parse_cathay, sheets.PARSE_CATHAY_SQL),
+    "workbook_status": (sheets.workbook_status, sheets.WORKBOOK_STATUS_SQL),
+    "parse_workbooks": (sheets.parse_workbooks, sheets.PARSE_WORKBOOKS_SQL),
 }
 
 
