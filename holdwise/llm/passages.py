@@ -15,12 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.llm.tables import written
-from holdwise.llm.wordscan import RangeHasher, find_words, lower, mix, shingle_hashes, text_slices
+from holdwise.llm.wordscan import (RangeHasher, find_words, lower, mix, packed_texts, shingle_hashes,
+                                   text_slices, unpacked)
 from holdwise.session import ship_package
 
 SHINGLE = 5
@@ -155,20 +155,6 @@ def matching_passages(words: np.ndarray, other: np.ndarray, anchors: list[tuple[
             for x, y, end, end_there, equal in found if end - x + extra >= min_words]
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """(doc_id, packed): texts compressed one by one, to halve what the joins move."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column("text")):
-                raw = data.tobytes()
-                packed = [squeeze(raw[x:y]) for x, y in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-                yield pa.record_batch([batch.column("doc_id")[low:high], pa.array(packed, pa.binary())], ["doc_id", "packed"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, packed binary")
-
-
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY,
                       hashes: int = HASHES) -> DataFrame:
     """Passages of ``min_words`` words or more that an earlier document holds too.
@@ -185,13 +171,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     ship_package(spark)
     least = int(similarity * (min_words - SHINGLE + 1))  # edits may have shortened either side
     pairs = written(candidates(windows(docs, hashes, min_words), least), "passage-candidates")
-    here = _packed(docs.where("doc_id is not null"))
+    here = packed_texts(docs.where("doc_id is not null"))
     there = here.select(F.col("doc_id").alias("other_id"), F.col("packed").alias("other_packed"))
     both = pairs.join(there, "other_id").join(here, "doc_id")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def hashed(packed: bytes) -> np.ndarray:
-        data = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed) if packed else b"", np.uint8)
+        data = np.frombuffer(unpacked(packed), np.uint8)
         small = lower(data)
         w = find_words(small, np.array([0, len(small)]))
         return RangeHasher(small)(w.start, w.end)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdwise.llm import bpe, mixing, passages, simhash, toxicity
+from holdwise.llm import bpe, lengths, lmscore, mixing, ordermin, passages, quality, simhash, toxicity
 from holdwise.llm.tables import documents, id_remainder
 from holdwise.sources.tables import read_table
 
@@ -57,3 +57,26 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     return bpe.digests(bpe.encode(documents(spark, root), word_end_tokenizer()))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules."""
+    return quality.judge(documents(spark, root))
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of the corpus for every context limit, and the distribution of document lengths."""
+    return lengths.context_totals(lengths.encoded_lengths(documents(spark, root), lengths.byte_tokenizer()))
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Order MinHash fingerprint of every document, compared with an edited form and with the next document."""
+    return ordermin.compare_with_edits(documents(spark, root))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document; the held-out seventh was neither counted nor trained on."""
+    docs = documents(spark, root)
+    held_out = id_remainder(F.col("doc_id"), 7) == HELD_OUT
+    return lmscore.score(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                                 "train_tokens", "base_score", "score")

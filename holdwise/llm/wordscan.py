@@ -13,6 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 21
 
@@ -123,3 +125,27 @@ def shingle_hashes(word_hash: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         total = total * np.uint64(0x2545F4914F6CDD1D) + word_hash[i:i + n]
     return mix(total)
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``packed``, each text compressed by itself.
+
+    Halves what a shuffle of whole texts moves. Null texts pack as empty.
+    """
+    others = [c for c in docs.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            for low, high, data, offsets in text_slices(batch.column("text")):
+                raw = data.tobytes()
+                packed = [squeeze(raw[x:y]) for x, y in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                yield pa.record_batch([*(batch.column(c)[low:high] for c in others), pa.array(packed, pa.binary())],
+                                      [*others, "packed"])
+
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others]
+    return docs.select(*others, "text").mapInArrow(run, ", ".join([*kinds, "packed binary"]))
+
+
+def unpacked(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
