@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.llm.tables import written
@@ -27,6 +27,7 @@ SHINGLE = 5
 MIN_WORDS = 50
 SIMILARITY = 0.8
 HASHES = 4
+CONTEXT = 8       # shingles from the shared one to those compared on either side
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64)
 
 
@@ -73,10 +74,13 @@ def compact_windows(shingles: np.ndarray, barrier: np.ndarray, width: int) -> tu
 
 
 def windows(docs: DataFrame, hashes: int, min_words: int) -> DataFrame:
-    """(signature, doc_id, at, before, after) of every compact window.
+    """(signature, doc_id, at, left, right, before, after) of every compact window.
 
     ``at`` is the word where the shared shingle begins; ``before`` and
-    ``after`` say how many shingles the range holds on either side of it.
+    ``after`` say how many shingles the range holds on either side of it (up
+    to 32767). ``left`` and ``right`` are 15-bit hashes of the shingles
+    CONTEXT places away. Where a text repeats the same words over and over,
+    one window stands for the row of equal ones.
     """
     width = min_words - SHINGLE + 1
 
@@ -90,30 +94,49 @@ def windows(docs: DataFrame, hashes: int, min_words: int) -> DataFrame:
                 barrier = text[:len(shingles)] != text[len(text) - len(shingles):]
                 for seed in _SEEDS[:hashes]:
                     hashed = mix(shingles ^ seed)
-                    centre, left, right = compact_windows(hashed, barrier, width)
+                    centre, before, after = compact_windows(hashed, barrier, width)
+                    order = np.argsort(centre)
+                    centre, before, after = centre[order], (centre - before)[order], (after - centre)[order]
+                    again = np.zeros(len(centre), bool)
+                    again[1:] = (hashed[centre[1:]] == hashed[centre[:-1]]) & (np.diff(centre) < width)
+                    centre, before, after = centre[~again], before[~again], after[~again]
                     owner = text[centre]
+                    sides = [shingles[np.clip(centre + d, 0, len(shingles) - 1)] >> np.uint64(49) for d in (-CONTEXT, CONTEXT)]
                     yield pa.record_batch([pa.array(hashed[centre].view(np.int64)),
                                            batch.column("doc_id").take(pa.array(owner + low)),
-                                           *(pa.array(x.astype(np.int32)) for x in
-                                             (centre - w.first[owner], centre - left, right - centre))],
-                                          ["signature", "doc_id", "at", "before", "after"])
+                                           pa.array((centre - w.first[owner]).astype(np.int32)),
+                                           *(pa.array(np.minimum(x, 32767).astype(np.int16)) for x in (*sides, before, after))],
+                                          ["signature", "doc_id", "at", "left", "right", "before", "after"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"signature long, doc_id {kind}, at int, before int, after int")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"signature long, doc_id {kind}, at int, left short, right short, before short, after short")
 
 
 def candidates(found: DataFrame, least: int) -> DataFrame:
     """(doc_id, other_id, anchors): documents whose windows share a signature with an earlier one, and where.
 
-    Laid over each other at the shared shingle, the two ranges must have room
-    for a passage of ``least`` shingles. Every window is held against the first
-    document of its signature only, so a passage in n documents gives n - 1
-    pairs; windows of one signature are read in order and never gathered. One
-    shared minimum makes a candidate, as the words are compared afterwards.
+    A passage that holds the shared shingle goes on for CONTEXT shingles on
+    one side at least, so a window is held against the first document with the
+    same signature and left context, and the first with the same right one:
+    a passage in n documents gives about n pairs, and a phrase that texts
+    share by chance gives none. Laid over each other at the shared shingle,
+    both ranges must have room for a passage of ``least`` shingles. The
+    windows of one signature are read in order and never gathered.
     """
-    first = Window.partitionBy("signature").orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = F.first(F.struct("doc_id", "at", "before", "after")).over(first)
-    return (found.where("doc_id is not null").withColumn("other", earlier)
+    packed = F.expr("shiftleft(cast(left as long), 45) | shiftleft(cast(right as long), 30) | shiftleft(cast(before as long), 15) | after")
+    rows = (found.where("doc_id is not null").select("signature", "doc_id", "at", packed.alias("around"))
+            .repartition("signature")
+            .withColumns({"left": F.expr("shiftright(around, 45)"), "right": F.expr("shiftright(around, 30) & 32767"),
+                          "before": F.expr("shiftright(around, 15) & 32767"), "after": F.expr("around & 32767")}))
+
+    def first(side: str) -> Column:
+        return F.first(F.struct("doc_id", "at", "before", "after")).over(
+            Window.partitionBy("signature", side).orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, 0))
+
+    return (rows.withColumn("by_left", first("left")).withColumn("by_right", first("right"))
+            .where("doc_id <> by_left.doc_id or doc_id <> by_right.doc_id")
+            .withColumn("other", F.explode(F.array_distinct(F.array("by_left", "by_right"))))
             .where("doc_id <> other.doc_id")
             .where(F.least("before", "other.before") + F.least("after", "other.after") + 1 >= least)
             .groupBy("doc_id", F.col("other.doc_id").alias("other_id"))
@@ -150,9 +173,12 @@ def matching_passages(words: np.ndarray, other: np.ndarray, anchors: list[tuple[
                     found[-1] = (begin, begin_there, at + size, there + size, more)
                     continue
         found.append((at, there, at + size, there + size, size))
-    extra = SHINGLE - 1
-    return [(x, end - x + extra, y, end_there - y + extra, equal / (end - x + end_there - y - equal))
-            for x, y, end, end_there, equal in found if end - x + extra >= min_words]
+    extra, reached, result = SHINGLE - 1, 0, []
+    for x, y, end, end_there, equal in sorted(found, key=lambda f: (f[0], -f[2])):
+        if end - x + extra >= min_words and end > reached:  # not within a passage already found
+            result.append((x, end - x + extra, y, end_there - y + extra, equal / (end - x + end_there - y - equal)))
+            reached = end
+    return result
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY,
