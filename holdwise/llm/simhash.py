@@ -25,6 +25,7 @@ from holdwise.llm.wordscan import text_slices
 from holdwise.session import ship_package
 
 BITS = 64
+PROBE_COST = 64  # comparisons of two numbers in the time that one probe takes to write, move and sort
 # Each byte value with its eight bits moved to eight bytes, first bit first, to add up many hashes at once.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
@@ -115,7 +116,7 @@ def allocate(n: int, both: np.ndarray, groups: list[list[int]], distance: int) -
             near[0] *= 1 - p
         within = np.cumsum(near)
         probes = np.cumsum([comb(len(group), e) for e in range(distance + 1)])
-        options.append([0.0] + [n * float(probes[e]) + n * n / 2 * float(within[e]) for e in range(distance + 1)])
+        options.append([0.0] + [n * float(probes[e]) + n * n / 2 * float(within[e]) / PROBE_COST for e in range(distance + 1)])
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
     for cost in options:  # spent: sum of (limit + 1) so far
         step: dict[int, tuple[float, list[int]]] = {}
