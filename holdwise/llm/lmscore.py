@@ -87,8 +87,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The bounded part of the counts that every worker needs: frequent words, sums by bucket, totals."""
-    top = counts.orderBy(F.col("n").desc(), "word").limit(FREQUENT).toPandas()
+    """The bounded part of the counts that every worker needs: frequent words, sums by bucket, totals.
+
+    How many words reach a count is known from a histogram in steps of a few
+    percent, so the frequent words are found by a filter instead of a sort.
+    """
+    level = F.floor(F.log2(F.col("n").cast("double")) * 16)
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.col("level").desc()).collect()
+    many, least = 0, float("inf")
+    for row in levels:
+        many += row["count"]
+        if many > FREQUENT:
+            break
+        least = row["level"]
+    top = counts.where(level >= least).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     word = top["word"].to_numpy(np.int64).view(np.uint64)
     own = np.zeros(len(top), bool)
     own[:OWN_UNITS] = True
