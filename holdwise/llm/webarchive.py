@@ -112,12 +112,15 @@ def with_revisits(records: DataFrame, least: int = LEAST_SHARED_BYTES) -> DataFr
     """Of records with equal payloads of ``least`` bytes or more, one stays a response; others refer to it.
 
     It is the one with the largest record_key (ties: largest record_id). Adds
-    ``refers_to``, null unless the type becomes ``revisit``.
+    ``refers_to``, null unless the type becomes ``revisit``. The shared
+    payloads are written first: Spark then knows their number, and moves the
+    records themselves only if that is large.
     """
     shared = F.col("payload_bytes") >= least
     leader = (records.where(shared).select("payload_sha1", "record_key", "record_id").groupBy("payload_sha1")
               .agg(F.max(F.struct("record_key", "record_id")).alias("leader"), F.count("*").alias("many")).where("many > 1")
               .select(F.col("payload_sha1").alias("leader_sha1"), F.col("leader.record_id").alias("leader_id")))
+    leader = written(leader, "shared-payloads")
     again = shared & F.col("leader_id").isNotNull() & (F.col("leader_id") != F.col("record_id"))
     return (records.join(leader, F.col("payload_sha1") == F.col("leader_sha1"), "left")
             .withColumn("refers_to", F.when(again, F.col("leader_id")))
