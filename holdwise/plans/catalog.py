@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdwise.operators.ordering import global_positions
-from holdwise.plans.common import holdings
-from holdwise.schema import CANONICAL_COLUMNS
-
-
-def missing_columns(df: DataFrame) -> list[str]:
-    """Canonical columns absent from ``df`` (schema only, no data read)."""
-    return sorted(set(CANONICAL_COLUMNS) - set(df.columns))
+from holdwise.plans.common import holdings, missing_columns
+from holdwise.sources.tables import read_table
 
 
 def table_readiness(spark: SparkSession, root: str) -> DataFrame:
     """Whether the stored table has every canonical column, what is missing, and its size."""
-    h = holdings(spark, root)
+    h = read_table(spark, root, "holdings")
     missing = missing_columns(h)
     return h.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(not missing).alias("ready"),
@@ -32,8 +27,6 @@ select true as ready, cast([] as varchar[]) as missing, count(*) as rows from ho
 def history_scan(spark: SparkSession, root: str) -> DataFrame:
     """The whole stored history with its reading position (date, name, account, isin)."""
     h = holdings(spark, root)
-    if missing_columns(h):
-        return h.select(F.lit(None).cast("bigint").alias("seq"), "*").limit(0)
     cols = ["report_date", "target_name", "account_code", "isin", "nav", "mv_account"]
     order = [F.asc_nulls_first(c) for c in ["report_date", "target_name", "account_code", "isin"]]
     return global_positions(h.select(*cols), order, "seq").select("seq", *cols)

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.operators.analytics import most_frequent_name
-from holdwise.sources.tables import read_table
+from holdwise.schema import CANONICAL_COLUMNS
+from holdwise.sources.tables import empty_store, read_table
+
+
+def missing_columns(df: DataFrame) -> list[str]:
+    """Canonical columns absent from ``df`` (schema only, no data read)."""
+    return sorted(set(CANONICAL_COLUMNS) - set(df.columns))
 
 
 def holdings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "holdings")
+    """The stored holdings; an empty table while a canonical column is missing."""
+    df = read_table(spark, root, "holdings")
+    return empty_store(spark) if missing_columns(df) else df
 
 
 def busiest_account(df: DataFrame) -> str | None:

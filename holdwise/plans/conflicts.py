@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from holdwise.operators import conflicts as C
 from holdwise.operators.staging import selected_valid
+from holdwise.plans.common import holdings
 from holdwise.plans.staging import Upload
-from holdwise.sources.tables import read_table
 
 
 def _conflicts(spark: SparkSession, root: str, up: Upload | None = None) -> DataFrame:
     up = up or Upload(spark, root)
-    return C.nav_conflicts(read_table(spark, root, "holdings"), up.observations())
+    return C.nav_conflicts(holdings(spark, root), up.observations())
 
 
 def nav_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -24,7 +24,7 @@ def nav_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def observation_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows of every (isin, date) the selected staged files mention."""
     obs = Upload(spark, root).observations()
-    stored = C.stored_observations(read_table(spark, root, "holdings"), obs)
+    stored = C.stored_observations(holdings(spark, root), obs)
     return stored.select("isin", "report_date", "account_code", "nav", "issue_size")
 
 

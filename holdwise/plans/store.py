@@ -39,12 +39,13 @@ def rejected_files(up: Upload) -> DataFrame:
 
 
 def apply_files(store: HoldingsStore, incoming: DataFrame, backfill: bool = True,
-                extra: list[str] | None = None, before_apply=None) -> None:
+                extra: list[str] | None = None, before_apply=None,
+                decided: DataFrame | None = None) -> None:
     """Store incoming rows: exact sequential backfill (optional), last file wins, keyed upsert."""
     if backfill:
         incoming = sequential_fill(incoming, store.read())
     latest = last_wins(incoming).select(*STORED_COLUMNS, *(extra or []))
-    store.upsert(latest, before_apply)
+    store.upsert(latest, before_apply, decided)
 
 
 def upsert_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -26,11 +26,12 @@ def run_ingest(spark: SparkSession, stream: DataFrame, root: str, label: str = "
     ingest = HoldingsIngest(spark, store, read_table(spark, root, "report_files"),
                             read_table(spark, root, "sheet_cells").select("file_id").distinct())
     start_ingest(stream, ingest, scratch_dir(spark, f"{label}-checkpoint")).awaitTermination()
+    ingest.apply_landed()
     return store
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows ingested as a stream: validated, backfilled and upserted file by file."""
+    """Staged rows ingested as a stream: validated, backfilled and upserted in upload order."""
     store = run_ingest(spark, read_table_stream(spark, root, "upload_rows", maxFilesPerTrigger=1), root)
     return store.read().select(*STORED_COLUMNS)
 

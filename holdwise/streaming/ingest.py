@@ -1,79 +1,87 @@
 """Incremental ingest of staged report rows into the date-partitioned store.
 
-Staged rows arrive as a file stream; each landed file holds whole report
-files (the stager writes a report's rows in one go). Every micro-batch is
-handled by ``HoldingsIngest.process_batch`` through ``foreachBatch``:
-
-1. finish any store write a previous attempt left staged (``recover``);
-2. drop report files already applied (the ledger), so a replayed batch or a
-   re-delivered file changes nothing;
-3. stage the batch's files, check keys, quarantine rejected files once;
-4. backfill classifications exactly as if files were stored one by one,
-   let the last file win per key and upsert the touched date partitions;
-5. record the applied files in the ledger *after* the new partitions are
-   completely staged and *before* the live ones are replaced, so a restart
-   either recomputes the batch from scratch (nothing recorded, the partial
-   staging is discarded) or completes the recorded write.
-
-The stream's own checkpoint tracks which input files were consumed.
+Staged rows arrive as a file stream. A report's rows may be spread over
+several landed files, and files may land out of upload order, so the work has
+two steps:
+
+1. every micro-batch only adds its rows to the store's landing table
+   (``process_batch``); a replayed batch adds copies, which count once;
+2. when the stream has caught up, ``apply_landed`` takes all report files with
+   rows that are not in the store yet: it stages them, checks keys,
+   quarantines rejected files once, backfills classifications exactly as if
+   the files were stored one by one in upload order, and upserts the touched
+   dates.
+
+The ledger of applied files is staged together with the new partitions and
+moves into place with them, so a restart either does the whole step again or
+completes it. A report whose further rows arrive after it was applied is
+applied again with all its rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.operators import staging as S
 from holdwise.sources.store import HoldingsStore, path_exists
 
-LEDGER = "_ledger"
+LANDED = "_landed"
 
 
 class HoldingsIngest:
-    """The per-batch work of the incremental ingest into one store."""
+    """The work of the incremental ingest into one store.
+
+    ``on_step`` is called with "landed" after each micro-batch and with
+    "staged" once new partitions are complete and about to replace the live
+    ones; an exception from it stops the ingest there.
+    """
 
     def __init__(self, spark: SparkSession, store: HoldingsStore, report_files: DataFrame,
-                 sheet_cells: DataFrame | None = None):
+                 sheet_cells: DataFrame | None = None, on_step: Callable[[str], None] | None = None):
         self.spark = spark
         self.store = store
         self.report_files = report_files
         self.sheet_cells = sheet_cells
+        self.on_step = on_step or (lambda step: None)
 
     @property
-    def ledger_path(self) -> str:
-        return f"{self.store.path}/{LEDGER}"
-
-    def applied_files(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.ledger_path):
-            return None
-        return self.spark.read.parquet(self.ledger_path).select("file_id")
-
-    def _record(self, files: DataFrame, epoch_id: int) -> None:
-        (files.select("file_id").distinct().withColumn("epoch", F.lit(epoch_id))
-         .write.mode("overwrite").parquet(f"{self.ledger_path}/epoch={epoch_id}"))
+    def landed_path(self) -> str:
+        return f"{self.store.path}/{LANDED}"
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("append").parquet(self.landed_path)
+        self.on_step("landed")
+
+    def _pending(self, landed: DataFrame) -> DataFrame:
+        """(file_id, rows) of report files with rows that no applied write has seen."""
+        files = landed.groupBy("file_id").agg(F.countDistinct("row_no").alias("rows"))
+        applied = self.store.ledger()
+        if applied is None:
+            return files
+        return files.join(applied, ["file_id", "rows"], "left_anti")
+
+    def apply_landed(self) -> None:
+        """Bring every landed report file into the store; without new rows nothing changes."""
         from holdwise.plans.store import apply_files
         self.store.recover()
-        rows = S.file_rows(batch)
-        applied = self.applied_files()
-        if applied is not None:
-            rows = rows.join(applied, "file_id", "left_anti")
-        rows = rows.checkpoint(eager=True)
-        batch_files = rows.select("file_id").distinct()
-        files = self.report_files.join(batch_files, "file_id", "left_semi")
+        if not path_exists(self.spark, self.landed_path):
+            return
+        landed = self.spark.read.parquet(self.landed_path)
+        pending = self._pending(landed).checkpoint(eager=True)
+        if pending.isEmpty():
+            return
+        rows = S.file_rows(landed.join(pending, "file_id", "left_semi")).checkpoint(eager=True)
+        files = self.report_files.join(pending, "file_id", "left_semi")
         cells = (self.sheet_cells if self.sheet_cells is not None
                  else self.spark.createDataFrame([], "file_id long"))
         staged = S.stage_files(files, rows, cells).checkpoint(eager=True)
         keys = S.validate_keys(staged, rows)
-        rejected = _rejected(staged, keys)
-        self.store.quarantine(rejected)
-        incoming = S.incoming_rows(staged, rows, keys)
-        decided = staged.select("file_id")
-        if incoming.isEmpty():
-            self._record(decided, epoch_id)
-            return
-        apply_files(self.store, incoming, before_apply=lambda: self._record(decided, epoch_id))
+        self.store.quarantine(_rejected(staged, keys))
+        apply_files(self.store, S.incoming_rows(staged, rows, keys),
+                    before_apply=lambda: self.on_step("staged"), decided=pending)
 
 
 def _rejected(staged: DataFrame, keys: DataFrame) -> DataFrame:
@@ -87,7 +95,7 @@ def _rejected(staged: DataFrame, keys: DataFrame) -> DataFrame:
 
 def start_ingest(stream: DataFrame, ingest: HoldingsIngest, checkpoint: str,
                  available_now: bool = True):
-    """Start the ingest query over a stream of staged rows."""
+    """Start landing a stream of staged rows; call ``apply_landed`` when it has caught up."""
     writer = (stream.writeStream.foreachBatch(ingest.process_batch)
               .option("checkpointLocation", checkpoint))
     if available_now:

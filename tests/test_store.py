@@ -4,6 +4,8 @@ import datetime as dt
 import random
 
 import pytest
+
+import holdwise.sources.store as store_module
 from pyspark.sql import functions as F
 
 from builders import files_df, holding, holdings_df, no_cells, upload_df, upload_row
@@ -102,6 +104,27 @@ def test_interrupted_swap_is_finished_by_recover(spark, folder):
     assert table(store) == [("F1", D1, "A1", 7.0, None, None), ("F2", D2, "A1", 10.0, None, None)]
 
 
+def test_failed_move_loses_nothing(spark, folder, monkeypatch):
+    store = HoldingsStore.create(spark, f"{folder}/h", holdings_df(spark, [holding("F1", D1, "A1"), holding("F2", D2, "A1")]))
+    new = holdings_df(spark, [holding("F1", D1, "A1", nav=7.5), holding("F2", D2, "A1", nav=8.5)])
+    moves = []
+
+    def failing(fs, source, target):
+        moves.append(source)
+        if len(moves) == 4:  # ledger, old and new folder of the first date, then the second date's old folder
+            raise OSError("made up for the test")
+        move(fs, source, target)
+
+    move = store_module._move
+    monkeypatch.setattr(store_module, "_move", failing)
+    with pytest.raises(OSError):
+        store.upsert(new, decided=spark.createDataFrame([(5, 2)], "file_id long, rows long"))
+    monkeypatch.undo()
+    assert store.recover() == 1
+    assert table(store) == [("F1", D1, "A1", 7.5, None, None), ("F2", D2, "A1", 8.5, None, None)]
+    assert [tuple(r) for r in store.ledger().collect()] == [(5, 2)]
+
+
 def test_last_wins_follows_upload_order(spark):
     files = [(1, 1, 0, "a.xlsx", 5, True, None), (2, 1, 1, "b.xlsx", 5, True, None),
              (3, 1, 0, "c.xlsx", 1, True, None)]

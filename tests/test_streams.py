@@ -72,6 +72,14 @@ def test_stream_ingest_equals_sequential_backfill(spark, whole_files_root):
     assert ("F1", D1, "D") not in got              # unselected
 
 
+def test_split_reports_landing_out_of_order_lose_nothing(spark, folder):
+    rows = upload_rows()
+    root = write_root(spark, folder, [[3, rows[1][2]], [rows[1][1], 4, rows[2][0]],
+                                      [5, 6, 7, rows[2][1]], [rows[1][0]]])
+    streamed = streams.stream_ingest(spark, root)
+    assert table(streamed) == table(store.sequential_backfill(spark, root))
+
+
 def test_stream_status_ignores_order_and_repeats(spark, folder):
     rows = upload_rows()
     landings = [[rows[1][2], rows[1][1]], [2, rows[1][0], rows[1][1]], [3, 4, 5, 6, 7]]
@@ -118,6 +126,7 @@ def test_ingest_checkpoint_skips_applied_files(spark, whole_files_root):
     from holdwise.streaming.ingest import HoldingsIngest
     replay = HoldingsIngest(spark, first, read_table(spark, whole_files_root, "report_files"))
     replay.process_batch(spark.read.parquet(f"{whole_files_root}/upload_rows.parquet"), 99)
+    replay.apply_landed()
     assert table(first.read()) == before
     assert first.quarantined().count() == len({r.file_id for r in first.quarantined().collect()})
     assert os.path.isdir(first.path.replace("file:", ""))
