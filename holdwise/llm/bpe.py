@@ -10,6 +10,7 @@ splits. From there on both sides agree with the encoding of the whole text.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,9 @@ from holdwise.session import ship_package
 
 CHUNK_WORDS = 32     # mean distance of cuts, a power of two
 WINDOW_BYTES = 6     # what the rolling hash covers
-KEPT_WORDS = 300_000
-KEPT_CHUNKS = 20_000
+KEPT_WORDS = 100_000
+KEPT_CHUNKS = 5_000
+SLICE_BYTES = 1 << 20
 _BREAK = np.isin(np.arange(256), [0x20, 0x0A])
 _ONE_LINE = np.arange(256, dtype=np.uint8)
 _ONE_LINE[0x0A] = 0x20
@@ -48,6 +50,7 @@ class ReusingEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
@@ -60,10 +63,12 @@ class ReusingEncoder:
     def learn(self, missing: list[bytes]) -> None:
         if len(self.words) + len(missing) > KEPT_WORDS:
             self.words.clear()
-        texts = [w.decode("utf-8", "replace") for w in missing]
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = found.ids
-            self.words[word] = (np.array(ids, np.int32).tobytes(), " ".join([self.token[i] for i in ids]))
+        for at in range(0, len(missing), 2000):
+            part = missing[at:at + 2000]
+            texts = [w.decode("utf-8", "replace") for w in part]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = found.ids
+                self.words[word] = (np.array(ids, np.int32).tobytes(), " ".join([self.token[i] for i in ids]))
 
     def encode(self, texts: list[list[bytes]]) -> list[tuple[bytes, str]]:
         """(ids as 32-bit numbers, decoded text) of texts given as chunks."""
@@ -118,7 +123,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value)
         for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column("text")):
+            for low, high, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 ends = chunk_ends(data, offsets)
                 raw = _ONE_LINE[data].tobytes()
                 texts = []

@@ -107,7 +107,7 @@ class RangeHasher:
     """64-bit hashes of any byte ranges of one array, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        bits = max(int(len(data)).bit_length(), 22)
+        bits = max(int(len(data)).bit_length(), 20)
         self.power, self.inverse = _powers(bits)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODE[data] * self.power[:len(data)], out=self.sums[1:])
