@@ -74,3 +74,39 @@ select isin, count(distinct kind) as kinds, count(distinct cls) as classes,
        max(case when kind is not null or cls is not null then report_date end) as last_date
 from h group by isin having count(distinct kind) > 1 or count(distinct cls) > 1
 """
+
+
+def price_outliers(spark: SparkSession, root: str, tolerance: float = 0.005) -> DataFrame:
+    """Stored prices further than ``tolerance`` from the usual price of their instrument and date.
+
+    The usual price is the most frequent one, ties to the smallest. Missing
+    and non-finite prices don't count. Prices are counted per value first, so
+    a widely held instrument is combined before the shuffle.
+    """
+    nav = F.col("nav")
+    priced = holdings(spark, root).where(nav.isNotNull() & ~F.isnan(nav) & (F.abs(nav) < float("inf")))
+    per_price = priced.groupBy("isin", "report_date", "nav").agg(F.count("*").alias("n"))
+    usual = (per_price.groupBy("isin", "report_date")
+             .agg(F.min(F.struct((-F.col("n")).alias("n"), "nav")).alias("best"), F.sum("n").alias("priced_rows"),
+                  F.count("*").alias("prices"))
+             .where("prices > 1")
+             .select("isin", "report_date", F.col("best.nav").alias("usual_nav"), (-F.col("best.n")).alias("usual_rows"),
+                     "priced_rows"))
+    gap = nav - F.col("usual_nav")
+    return (priced.join(usual, ["isin", "report_date"])
+            .where(F.abs(gap) > tolerance * F.abs("usual_nav"))
+            .select("isin", "report_date", "account_code", "nav", "usual_nav",
+                    F.try_divide(gap, F.col("usual_nav")).alias("deviation"), "usual_rows", "priced_rows"))
+
+
+PRICE_OUTLIERS_SQL = """
+with priced as (select * from holdings where nav is not null and isfinite(nav)),
+per_price as (select isin, report_date, nav, count(*) as n from priced group by all),
+usual as (select isin, report_date, first(nav order by n desc, nav) as usual_nav,
+                 first(n order by n desc, nav) as usual_rows, cast(sum(n) as bigint) as priced_rows
+          from per_price group by all)
+select isin, report_date, account_code, nav, usual_nav,
+       case when usual_nav <> 0 then (nav - usual_nav) / usual_nav end as deviation, usual_rows, priced_rows
+from priced join usual using (isin, report_date)
+where abs(nav - usual_nav) > 0.005 * abs(usual_nav)
+"""
