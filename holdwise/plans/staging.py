@@ -137,7 +137,11 @@ def selection_date_state(spark: SparkSession, root: str) -> DataFrame:
 
 def process_results(spark: SparkSession, root: str) -> DataFrame:
     """Result of a store run per selected staged file: completed or failed, error, rows."""
-    up = Upload(spark, root)
+    return file_results(Upload(spark, root))
+
+
+def file_results(up: Upload) -> DataFrame:
+    """(file_id, batch_id, status, error, imported_rows) of every selected file, conflicts aside."""
     chosen = up.staged.where("selected")
     keys = up.key_check.select("file_id", F.col("error").alias("key_error"))
     joined = chosen.join(keys, "file_id", "left")

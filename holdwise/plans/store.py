@@ -15,7 +15,7 @@ from holdwise.operators.backfill import (backfill_from_stored, newest_classifica
                                          sequential_fill)
 from holdwise.operators.merge import KEY_COLUMNS, last_wins, with_key
 from holdwise.operators.staging import selected_valid
-from holdwise.plans.staging import Upload
+from holdwise.plans.staging import Upload, file_results
 from holdwise.schema import STORED_COLUMNS
 from holdwise.session import scratch_dir
 from holdwise.sources.store import HoldingsStore
@@ -84,21 +84,32 @@ def sequential_backfill(spark: SparkSession, root: str) -> DataFrame:
     return store.read().select(*STORED_COLUMNS)
 
 
+def held_or_done(results: DataFrame, plan: DataFrame) -> DataFrame:
+    """Results of a store run, where files that the plan holds for review are ``held`` unless they failed."""
+    held = plan.where("action = 'hold'").select("file_id", F.lit(True).alias("_held"))
+    waits = F.col("_held").isNotNull() & (F.col("status") == "completed")
+    return (results.join(held, "file_id", "left")
+            .withColumn("imported_rows", F.when(waits, F.lit(0)).otherwise(F.col("imported_rows")))
+            .withColumn("status", F.when(waits, F.lit("held")).otherwise(F.col("status"))).drop("_held"))
+
+
 def store_batch(spark: SparkSession, root: str) -> DataFrame:
     """First review pass of every batch: clean files stored, conflicted files held.
 
     Files written are the selected valid key-valid files without price
     conflicts; held files stay staged for review, rejected ones are
-    quarantined with their error.
+    quarantined with their error. The store's ``results`` say for every selected
+    file whether it was completed, failed or is held.
     """
     up = Upload(spark, root)
     holdings = read_table(spark, root, "holdings")
     conflicts = C.nav_conflicts(holdings, up.observations())
-    plan = C.review_plan(selected_valid(up.staged), conflicts)
+    plan = C.review_plan(selected_valid(up.staged), conflicts).checkpoint(eager=True)
     writes = plan.where(F.col("action") == "write").select("file_id")
     store = import_holdings(spark, root, "batch")
     store.quarantine(rejected_files(up))
     apply_files(store, up.incoming().join(writes, "file_id", "left_semi"))
+    store.add_results(held_or_done(file_results(up), plan))
     return store.read().select(*STORED_COLUMNS)
 
 

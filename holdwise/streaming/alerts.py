@@ -7,11 +7,11 @@ observation of that key, from any batch, has a different nav. Because its
 own value is one of the key's values, an observation's number of distinct
 disagreeing values is the key's number of distinct values minus one.
 
-Each micro-batch appends its observations (one folder per batch, rewritten
-whole on a replay), then recomputes the alerts of the keys it touched over
-all observations of those keys; the count of a key only grows, so the final
-alert of an observation is its largest recorded count and arrival order does
-not matter.
+A file's first row decides its date, and the rows of a file may arrive in
+several micro-batches. So each micro-batch keeps its rows as they are (one
+folder per batch, rewritten whole on a replay), and dates come from all rows
+of a file that have arrived. A batch writes the alerts of the keys it touches;
+``current`` gives those of everything that has arrived, whatever its order.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from holdwise.operators import staging as S
 from holdwise.sources.store import path_exists
 
 KEY = ["isin", "report_date"]
+NEEDED = ["file_id", "row_no", "layout", "report_date", "isin", "nav"]
 
 
 class PriceAlerts:
@@ -33,12 +34,19 @@ class PriceAlerts:
         self.spark, self.folder = spark, folder.rstrip("/")
         self.holdings, self.report_files, self.sheet_cells = holdings, report_files, sheet_cells
 
-    def observations(self, batch: DataFrame) -> DataFrame:
-        rows = S.file_rows(batch)
-        files = self.report_files.join(rows.select("file_id").distinct(), "file_id", "left_semi")
+    def arrived(self) -> DataFrame:
+        """Rows of all micro-batches so far."""
+        path = f"{self.folder}/rows"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame(
+                [], "file_id long, row_no int, layout string, report_date date, isin string, nav double")
+        return self.spark.read.parquet(path).select(*NEEDED)
+
+    def observations(self) -> DataFrame:
+        rows = S.file_rows(self.arrived())
         cells = (self.sheet_cells if self.sheet_cells is not None
                  else self.spark.createDataFrame([], "file_id long"))
-        staged = S.with_effective_date(S.stage_files(files, rows, cells))
+        staged = S.with_effective_date(S.stage_files(self.report_files, rows, cells))
         chosen = staged.where(F.col("selected") & F.col("effective_date").isNotNull()).select(
             "file_id", "effective_date")
         obs = rows.join(chosen, "file_id").select(
@@ -46,34 +54,26 @@ class PriceAlerts:
             F.col("effective_date").alias("report_date"), finite_or_null("nav").alias("nav"))
         return obs.where(F.col("nav").isNotNull())
 
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        obs = self.observations(batch)
-        obs.write.mode("overwrite").parquet(f"{self.folder}/obs/epoch={epoch_id}")
-        mine = self.spark.read.parquet(f"{self.folder}/obs/epoch={epoch_id}")
-        keys = mine.select(*KEY).distinct()
-        every = (self.spark.read.parquet(f"{self.folder}/obs").drop("epoch")
-                 .join(keys, KEY, "left_semi").dropDuplicates(["file_id", "row_no"]))
+    def alerts(self, obs: DataFrame) -> DataFrame:
+        """One row per observation that disagrees, with its number of distinct disagreeing values."""
         stored = (self.holdings.select(*KEY, finite_or_null("nav").alias("nav"))
-                  .where(F.col("nav").isNotNull()).join(keys, KEY, "left_semi"))
-        values = every.select(*KEY, "nav").unionByName(stored).groupBy(*KEY).agg(
+                  .where(F.col("nav").isNotNull()).join(obs.select(*KEY).distinct(), KEY, "left_semi"))
+        values = obs.select(*KEY, "nav").unionByName(stored).groupBy(*KEY).agg(
             F.countDistinct("nav").alias("n_distinct"))
-        alerts = every.join(values.where(F.col("n_distinct") > 1), KEY).select(
+        return obs.join(values.where(F.col("n_distinct") > 1), KEY).select(
             "file_id", "row_no", *KEY, "nav", (F.col("n_distinct") - 1).alias("n_values"))
-        alerts.write.mode("overwrite").parquet(f"{self.folder}/alerts/epoch={epoch_id}")
+
+    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        batch.select(*NEEDED).write.mode("overwrite").parquet(f"{self.folder}/rows/epoch={epoch_id}")
+        files = self.spark.read.parquet(f"{self.folder}/rows/epoch={epoch_id}").select("file_id").distinct()
+        obs = self.observations()
+        keys = obs.join(files, "file_id", "left_semi").select(*KEY).distinct()
+        self.alerts(obs.join(keys, KEY, "left_semi")).write.mode("overwrite").parquet(
+            f"{self.folder}/alerts/epoch={epoch_id}")
 
     def current(self) -> DataFrame:
-        """One row per alerting observation with its number of distinct disagreeing values."""
-        path = f"{self.folder}/alerts"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame(
-                [], "file_id long, row_no int, isin string, report_date date, nav double, "
-                    "n_values bigint")
-        a = self.spark.read.parquet(path)
-        return a.groupBy("file_id", "row_no").agg(
-            F.max_by(F.struct(*KEY, "nav"), F.col("n_values")).alias("o"),
-            F.max("n_values").alias("n_values")).select(
-            "file_id", "row_no", "o.isin", "o.report_date", "o.nav",
-            F.col("n_values").cast("bigint"))
+        """The alerts of everything that has arrived."""
+        return self.alerts(self.observations())
 
     def start(self, stream: DataFrame, checkpoint: str):
         return (stream.writeStream.foreachBatch(self.process_batch)

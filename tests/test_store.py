@@ -294,3 +294,12 @@ def test_rekey_keeps_one_row_per_key(spark):
 def test_stored_columns_in_order_after_read(spark, folder):
     store = HoldingsStore.create(spark, f"{folder}/h", holdings_df(spark, [holding("F1", D1, "A")]))
     assert store.read().columns[:len(STORED_COLUMNS)] == STORED_COLUMNS
+
+
+def test_held_files_are_listed_unless_they_failed(spark):
+    from holdwise.plans.store import held_or_done
+    results = spark.createDataFrame([(1, 9, "completed", None, 4), (2, 9, "completed", None, 5), (3, 9, "failed", "blank key", 0)],
+                                    "file_id long, batch_id long, status string, error string, imported_rows long")
+    plan = spark.createDataFrame([(1, "write"), (2, "hold"), (3, "hold")], "file_id long, action string")
+    got = sorted((r.file_id, r.status, r.imported_rows) for r in held_or_done(results, plan).collect())
+    assert got == [(1, "completed", 4), (2, "held", 0), (3, "failed", 0)]

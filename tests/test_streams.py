@@ -118,6 +118,17 @@ def test_stream_alerts_match_all_pairs(spark, whole_files_root):
     assert any(r[0] == 2 and r[2] == "F1" for r in got)
 
 
+def test_alerts_do_not_depend_on_how_files_are_split(spark, whole_files_root, folder):
+    from holdwise.sources.tables import read_table
+    from holdwise.streaming.alerts import PriceAlerts
+    rows = spark.read.parquet(f"{whole_files_root}/upload_rows.parquet")
+    alerts = PriceAlerts(spark, folder, read_table(spark, whole_files_root, "holdings"),
+                         read_table(spark, whole_files_root, "report_files"))
+    for epoch, part in enumerate(("row_no % 2 = 0", "row_no % 2 = 1")):
+        alerts.process_batch(rows.where(part), epoch)
+    assert table(alerts.current()) == _expected_alerts(spark, whole_files_root)
+
+
 def test_ingest_checkpoint_skips_applied_files(spark, whole_files_root):
     first = streams.run_ingest(spark, streams.read_table_stream(spark, whole_files_root, "upload_rows"),
                                whole_files_root, "again")
