@@ -25,6 +25,8 @@ CHUNK_WORDS = 32     # mean distance of cuts, a power of two
 WINDOW_BYTES = 6     # what the rolling hash covers
 KEPT_WORDS = 100_000
 KEPT_CHUNKS = 5_000
+BORDER = "~"         # a word of its own between others that are encoded in one go
+WORDS_AT_ONCE = 500
 SLICE_BYTES = 1 << 20
 _BREAK = np.isin(np.arange(256), [0x20, 0x0A])
 _ONE_LINE = np.arange(256, dtype=np.uint8)
@@ -59,16 +61,30 @@ class ReusingEncoder:
         self.chunks: dict[bytes, tuple[bytes, str]] = {}
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.token = [self.tokenizer.id_to_token(i) for i in range(size)]
+        self.border, = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
+        self.between = self.token.copy()
+        self.between[self.border] = "\n"
 
     def learn(self, missing: list[bytes]) -> None:
+        """Encode new words: many in one text, told apart by the border; those that hold the border by themselves."""
         if len(self.words) + len(missing) > KEPT_WORDS:
             self.words.clear()
-        for at in range(0, len(missing), 2000):
-            part = missing[at:at + 2000]
-            texts = [w.decode("utf-8", "replace") for w in part]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids = found.ids
-                self.words[word] = (np.array(ids, np.int32).tobytes(), " ".join([self.token[i] for i in ids]))
+        mark = BORDER.encode()
+        plain = [w for w in missing if mark not in w]
+        groups = [plain[at:at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
+        groups += [[w] for w in missing if mark in w]
+        for group in groups:
+            text = (b" " + mark + b" ").join(group).decode("utf-8", "replace")
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            raw = np.array(ids, np.int32)
+            if len(group) == 1:
+                self.words[group[0]] = (raw.tobytes(), " ".join([self.token[i] for i in ids]))
+                continue
+            at = np.flatnonzero(raw == self.border) * 4
+            raw = raw.tobytes()
+            named = " ".join([self.between[i] for i in ids]).split("\n")
+            for word, begin, end, tokens in zip(group, [0, *(at + 4).tolist()], [*at.tolist(), len(raw)], named, strict=True):
+                self.words[word] = (raw[begin:end], tokens.strip(" "))
 
     def encode(self, texts: list[list[bytes]]) -> list[tuple[bytes, str]]:
         """(ids as 32-bit numbers, decoded text) of texts given as chunks."""
