@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdwise.llm.tables import written
 from holdwise.session import ship_package
 
 # How byte-level vocabularies of this kind split text before merging.
@@ -64,6 +65,7 @@ def context_totals(lengths: DataFrame) -> DataFrame:
                  .agg(F.count("*").alias("n_docs"))
                  .withColumn("tokens", limit * F.col("n_docs"))
                  .withColumn("block", F.floor(limit / LENGTHS_PER_BLOCK)))
+    histogram = written(histogram, "length-histogram")  # read twice below, and texts are encoded once
     blocks = histogram.groupBy("block").agg(F.sum("n_docs").alias("block_docs"), F.sum("tokens").alias("block_tokens"))
     later = Window.orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
