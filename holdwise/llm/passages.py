@@ -73,14 +73,27 @@ def compact_windows(shingles: np.ndarray, barrier: np.ndarray, width: int) -> tu
     return np.array(centre, np.int64), np.array(left, np.int64), np.array(right, np.int64)
 
 
+def run_hashes(shingles: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` shingles, apart from all 15- and 16-bit numbers (as many as shingles, less ``width - 1``)."""
+    total, span, factor = shingles, 1, 0x2545F4914F6CDD1D
+    while span * 2 <= width:
+        total = total[:-span] * np.uint64(factor) + total[span:]
+        span, factor = span * 2, factor * factor % 2**64
+    if span < width:
+        total = total[:span - width] * np.uint64(factor) + total[width - span:]
+    return (mix(total) >> np.uint64(32)).astype(np.uint32).view(np.int32) | np.int32(1 << 16)
+
+
 def windows(docs: DataFrame, hashes: int, min_words: int) -> DataFrame:
-    """(signature, doc_id, at, left, right, before, after) of every compact window.
+    """(signature, doc_id, at, left, right, before, after, runs) of every compact window.
 
     ``at`` is the word where the shared shingle begins; ``before`` and
     ``after`` say how many shingles the range holds on either side of it (up
     to 32767). ``left`` and ``right`` are 15-bit hashes of the shingles
     CONTEXT places away. Where a text repeats the same words over and over,
-    one window stands for the row of equal ones.
+    one window stands for the row of equal ones. ``runs`` has the hashes of all
+    passages of ``min_words`` words that the window stands for, one word apart;
+    one hash function finds every such passage, so the others leave it empty.
     """
     width = min_words - SHINGLE + 1
 
@@ -92,68 +105,79 @@ def windows(docs: DataFrame, hashes: int, min_words: int) -> DataFrame:
                 shingles = shingle_hashes(RangeHasher(small)(w.start, w.end), SHINGLE)
                 text = np.repeat(np.arange(len(offsets) - 1), w.per_text)
                 barrier = text[:len(shingles)] != text[len(text) - len(shingles):]
-                for seed in _SEEDS[:hashes]:
+                runs = run_hashes(shingles, width) if len(shingles) >= width else np.zeros(0, np.int32)
+                for k, seed in enumerate(_SEEDS[:hashes]):
                     hashed = mix(shingles ^ seed)
                     centre, before, after = compact_windows(hashed, barrier, width)
                     order = np.argsort(centre)
                     centre, before, after = centre[order], (centre - before)[order], (after - centre)[order]
                     again = np.zeros(len(centre), bool)
-                    again[1:] = (hashed[centre[1:]] == hashed[centre[:-1]]) & (np.diff(centre) < width)
+                    again[1:] = ((hashed[centre[1:]] == hashed[centre[:-1]]) & (np.diff(centre) < width)
+                                 & (text[centre[1:]] == text[centre[:-1]]))
+                    begin = centre - np.minimum(before, width - 1)  # first passage of each window
+                    many = centre + np.minimum(after - width + 1, 0) - begin + 1 if k == 0 else np.zeros(len(centre), np.int64)
+                    ends = np.append(0, np.cumsum(many))
+                    held = runs[np.repeat(begin - ends[:-1], many) + np.arange(ends[-1])]
+                    borders = ends[np.append(np.flatnonzero(~again), len(centre))].astype(np.int32)
                     centre, before, after = centre[~again], before[~again], after[~again]
                     owner = text[centre]
                     sides = [shingles[np.clip(centre + d, 0, len(shingles) - 1)] >> np.uint64(49) for d in (-CONTEXT, CONTEXT)]
                     yield pa.record_batch([pa.array(hashed[centre].view(np.int64)),
                                            batch.column("doc_id").take(pa.array(owner + low)),
                                            pa.array((centre - w.first[owner]).astype(np.int32)),
-                                           *(pa.array(np.minimum(x, 32767).astype(np.int16)) for x in (*sides, before, after))],
-                                          ["signature", "doc_id", "at", "left", "right", "before", "after"])
+                                           *(pa.array(np.minimum(x, 32767).astype(np.int16)) for x in (*sides, before, after)),
+                                           pa.ListArray.from_arrays(pa.array(borders), pa.array(held))],
+                                          ["signature", "doc_id", "at", "left", "right", "before", "after", "runs"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"signature long, doc_id {kind}, at int, left short, right short, before short, after short")
+        run, f"signature long, doc_id {kind}, at int, left short, right short, before short, after short, runs array<int>")
 
 
-def candidates(found: DataFrame, least: int) -> DataFrame:
-    """(doc_id, other_id, anchors): documents whose windows share a signature with an earlier one, and where.
+def candidates(found: DataFrame, least: int, width: int) -> DataFrame:
+    """(doc_id, other_id, shifts): documents that share a passage with an earlier one, and how far apart it begins.
 
-    A passage that holds the shared shingle goes on for CONTEXT shingles on
-    one side at least, so a window is held against the first document with the
-    same signature and left context, and the first with the same right one:
-    a passage in n documents gives about n pairs, and a phrase that texts
-    share by chance gives none. Laid over each other at the shared shingle,
-    both ranges must have room for a passage of ``least`` shingles. The
-    windows of one signature are read in order and never gathered.
+    Every passage of ``width`` shingles is held against the first document
+    with the same one, so whatever shorter parts of it other documents hold,
+    an exact passage always meets a document that has all of it. For passages
+    with edits, a window is also held against the first document with the same
+    signature and left context, and the first with the same right one; laid
+    over each other at the shared shingle, both ranges must have room for a
+    passage of ``least`` shingles. A passage in n documents gives about n
+    pairs. Signatures of one document alone are left out first.
     """
     packed = F.expr("shiftleft(cast(left as long), 45) | shiftleft(cast(right as long), 30) | shiftleft(cast(before as long), 15) | after")
-    rows = (found.where("doc_id is not null").select("signature", "doc_id", "at", packed.alias("around"))
+    everyone = Window.partitionBy("signature")
+    first = F.first(F.struct("doc_id", "at", "before", "after")).over(
+        Window.partitionBy("signature", "key").orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, 0))
+    return (found.where("doc_id is not null").select("signature", "doc_id", "at", packed.alias("around"), "runs")
             .repartition("signature")
-            .withColumns({"left": F.expr("shiftright(around, 45)"), "right": F.expr("shiftright(around, 30) & 32767"),
-                          "before": F.expr("shiftright(around, 15) & 32767"), "after": F.expr("around & 32767")}))
-
-    def first(side: str) -> Column:
-        return F.first(F.struct("doc_id", "at", "before", "after")).over(
-            Window.partitionBy("signature", side).orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, 0))
-
-    return (rows.withColumn("by_left", first("left")).withColumn("by_right", first("right"))
-            .where("doc_id <> by_left.doc_id or doc_id <> by_right.doc_id")
-            .withColumn("other", F.explode(F.array_distinct(F.array("by_left", "by_right"))))
+            .withColumns({"least_id": F.min("doc_id").over(everyone), "last_id": F.max("doc_id").over(everyone)})
+            .where("least_id <> last_id")
+            .withColumns({"before": F.expr("shiftright(around, 15) & 32767"), "after": F.expr("around & 32767")})
+            .select("signature", "doc_id", "at", "before", "after", F.posexplode(F.expr(
+                "concat(array(cast(shiftright(around, 45) as int), cast(32768 + (shiftright(around, 30) & 32767) as int)), runs)"))
+                .alias("place", "key"))
+            .withColumn("at", F.when(F.col("place") < 2, F.col("at"))
+                        .otherwise(F.col("at") - F.least("before", F.lit(width - 1)) + F.col("place") - 2).cast("int"))
+            .withColumn("other", first)
             .where("doc_id <> other.doc_id")
-            .where(F.least("before", "other.before") + F.least("after", "other.after") + 1 >= least)
+            .where((F.col("place") >= 2) | (F.least("before", "other.before") + F.least("after", "other.after") + 1 >= least))
             .groupBy("doc_id", F.col("other.doc_id").alias("other_id"))
-            .agg(F.collect_set(F.struct("at", F.col("other.at").alias("other_at"))).alias("anchors")))
+            .agg(F.collect_set(F.col("other.at") - F.col("at")).alias("shifts")))
 
 
-def matching_passages(words: np.ndarray, other: np.ndarray, anchors: list[tuple[int, int]],
+def matching_passages(words: np.ndarray, other: np.ndarray, shifts: list[int],
                       min_words: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
     """(first word, words, first word there, words there, similarity) of passages alike in two texts.
 
-    ``words`` and ``other`` hold word hashes. From the anchors' diagonals
+    ``words`` and ``other`` hold word hashes. From the diagonals ``shifts``
     come runs of equal shingles; neighbouring runs join while the Jaccard
     similarity of the shingles they span stays at ``similarity`` or more.
     """
     a, b = shingle_hashes(words, SHINGLE), shingle_hashes(other, SHINGLE)
     runs = []
-    for shift in sorted({there - here for here, there in anchors}):
+    for shift in sorted(shifts):
         low, high = max(0, -shift), min(len(a), len(b) - shift)
         same = np.zeros(high - low + 2, np.int8)
         same[1:-1] = a[low:high] == b[low + shift:high + shift]
@@ -196,7 +220,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     spark = docs.sparkSession
     ship_package(spark)
     least = int(similarity * (min_words - SHINGLE + 1))  # edits may have shortened either side
-    pairs = written(candidates(windows(docs, hashes, min_words), least), "passage-candidates")
+    pairs = written(candidates(windows(docs, hashes, min_words), least, min_words - SHINGLE + 1), "passage-candidates")
     here = packed_texts(docs.where("doc_id is not null"))
     there = here.select(F.col("doc_id").alias("other_id"), F.col("packed").alias("other_packed"))
     both = pairs.join(there, "other_id").join(here, "doc_id")
@@ -212,9 +236,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
         for batch in batches:
             rows, owners = [], []
             for i in range(batch.num_rows):
-                anchors = [(x["at"], x["other_at"]) for x in batch.column("anchors")[i].as_py()]
                 got = matching_passages(hashed(batch.column("packed")[i].as_py()),
-                                        hashed(batch.column("other_packed")[i].as_py()), anchors, min_words, similarity)
+                                        hashed(batch.column("other_packed")[i].as_py()),
+                                        batch.column("shifts")[i].as_py(), min_words, similarity)
                 rows += got
                 owners += [i] * len(got)
             at = pa.array(owners, pa.int32())
@@ -224,7 +248,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
                                    ints[2], ints[3], pa.array(table[:, 4])],
                                   ["doc_id", "first_word", "n_words", "other_id", "other_first_word", "other_n_words", "similarity"])
 
-    return both.select("doc_id", "packed", "other_id", "other_packed", "anchors").mapInArrow(
+    return both.select("doc_id", "packed", "other_id", "other_packed", "shifts").mapInArrow(
         verify, f"doc_id {kind}, first_word int, n_words int, other_id {kind}, other_first_word int, "
                 "other_n_words int, similarity double").distinct()
 

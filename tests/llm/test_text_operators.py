@@ -81,6 +81,17 @@ def test_repeated_passages(docs, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_a_passage_meets_a_document_that_holds_all_of_it(spark):
+    """Earlier documents hold overlapping pieces that are too short by themselves."""
+    rows = []
+    for k in range(40):
+        words = prose(2000 + k, 50).split()
+        pieces = [words[:40], words[10:], words, words]
+        rows += [(4 * k + i, " ".join([prose(3000 + 8 * k + i, 30), *piece, prose(5000 + 8 * k + i, 30)])) for i, piece in enumerate(pieces)]
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(4 * k + 3, 4 * k + 2) for k in range(40)}
+
+
 def test_compact_windows_hold_every_passage_once():
     rng = np.random.default_rng(3)
     shingles = rng.integers(1, 2**63, 200, dtype=np.uint64)
