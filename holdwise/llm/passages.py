@@ -167,36 +167,72 @@ def candidates(found: DataFrame, least: int, width: int) -> DataFrame:
             .agg(F.collect_set(F.col("other.at") - F.col("at")).alias("shifts")))
 
 
+def nearby_matches(a: np.ndarray, b: np.ndarray, here: np.ndarray, shifts: list[int], reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """(place in ``a``, place in ``b``) of shingles at places ``here`` that ``b`` holds within ``reach`` of a diagonal.
+
+    Of equal shingles in ``b``, the nearest on either side of each diagonal counts.
+    """
+    values, rank = np.unique(b, return_inverse=True)
+    ordered = np.sort(rank * len(b) + np.arange(len(b)))
+    wanted = np.minimum(np.searchsorted(values, a[here]), len(values) - 1)
+    known = values[wanted] == a[here]
+    here, wanted = here[known], wanted[known]
+    found = [(here[:0], here[:0])]
+    for shift in shifts if len(here) else []:
+        at = np.searchsorted(ordered, wanted * len(b) + np.clip(here + shift, 0, len(b) - 1))
+        for side in (at - 1, at):
+            owner, there = np.divmod(ordered[np.clip(side, 0, len(b) - 1)], len(b))
+            near = (owner == wanted) & (np.abs(there - here - shift) <= reach)
+            found.append((here[near], there[near]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def matching_passages(words: np.ndarray, other: np.ndarray, shifts: list[int],
                       min_words: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
     """(first word, words, first word there, words there, similarity) of passages alike in two texts.
 
     ``words`` and ``other`` hold word hashes. From the diagonals ``shifts``
-    come runs of equal shingles; neighbouring runs join while the Jaccard
-    similarity of the shingles they span stays at ``similarity`` or more.
+    come runs of equal shingles. An inserted or deleted word moves the rest of
+    a passage to another diagonal, so shingles near those runs are looked up
+    on neighbouring diagonals too. Runs join while the Jaccard similarity of
+    the shingles they span stays at ``similarity`` or more. A passage begins
+    and ends with a shared shingle.
     """
     a, b = shingle_hashes(words, SHINGLE), shingle_hashes(other, SHINGLE)
-    runs = []
-    for shift in sorted(shifts):
+    if not len(a) or not len(b):
+        return []
+    places = []
+    for shift in shifts:
         low, high = max(0, -shift), min(len(a), len(b) - shift)
-        same = np.zeros(high - low + 2, np.int8)
-        same[1:-1] = a[low:high] == b[low + shift:high + shift]
-        step = np.diff(same)
-        runs += [(s + low, s + low + shift, e - s) for s, e in
-                 zip(np.flatnonzero(step == 1).tolist(), np.flatnonzero(step == -1).tolist())]
-    runs.sort()
-    found = []
-    for at, there, size in runs:
-        if found:
-            begin, begin_there, end, end_there, equal = found[-1]
-            skip = max(0, end - at, end_there - there)  # what the last run has already covered
-            if skip < size and at + skip >= end and there >= begin_there:
-                spans = at + size - begin, there + size - begin_there
-                more = equal + size - skip
-                if more >= similarity * (sum(spans) - more):
-                    found[-1] = (begin, begin_there, at + size, there + size, more)
-                    continue
-        found.append((at, there, at + size, there + size, size))
+        places.append(np.flatnonzero(a[low:high] == b[low + shift:high + shift]) + low)
+    covered = np.unique(np.concatenate(places))
+    if not len(covered):
+        return []
+    here, there = np.concatenate(places), np.concatenate([x + shift for x, shift in zip(places, shifts)])
+    reach = int((1 / similarity - 1) * (len(covered) + min_words)) + 1  # a wider gap would leave too little alike
+    rest = np.setdiff1d(np.arange(len(a)), covered, assume_unique=True)
+    after = np.searchsorted(covered, rest)
+    gap = np.minimum(np.where(after > 0, rest - covered[after - 1], len(a)),
+                     np.where(after < len(covered), covered[np.minimum(after, len(covered) - 1)] - rest, len(a)))
+    more = nearby_matches(a, b, rest[gap <= reach + min_words], shifts, reach)
+    here, there = np.append(here, more[0]), np.append(there, more[1])
+    keys = np.unique((there - here + len(a)) * len(a) + here)  # by diagonal, then by place
+    diagonal, here = np.divmod(keys, len(a))
+    border = np.flatnonzero((np.diff(diagonal) != 0) | (np.diff(here) != 1)) + 1
+    begin, end = np.append(0, border), np.append(border, len(keys))
+    runs = sorted(zip(here[begin].tolist(), (here + diagonal - len(a))[begin].tolist(), (end - begin).tolist()))
+    found: list[tuple[int, int, int, int, int]] = []
+    for at, there_at, size in runs:
+        last = (at, there_at, at + size, there_at + size, size)
+        k = len(found)
+        while k:
+            k -= 1
+            joined = _joined(found[k], last, similarity)
+            if joined:
+                last = joined
+                del found[k]
+                k = len(found)
+        found.append(last)
     extra, reached, result = SHINGLE - 1, 0, []
     for x, y, end, end_there, equal in sorted(found, key=lambda f: (f[0], -f[2])):
         if end - x + extra >= min_words and end > reached:  # not within a passage already found
@@ -205,6 +241,19 @@ def matching_passages(words: np.ndarray, other: np.ndarray, shifts: list[int],
     return result
 
 
+def _joined(one: tuple[int, ...], two: tuple[int, ...], similarity: float) -> tuple[int, ...] | None:
+    """Both stretches (begin, begin there, end, end there, equal shingles) as one, if that is similar enough."""
+    if two[0] < one[0]:
+        one, two = two, one
+    skip = max(0, one[2] - two[0], one[3] - two[1])  # what the first has already covered
+    if skip >= two[4] or two[1] < one[1] or two[2] <= one[2] or two[3] <= one[3]:
+        return None
+    equal = one[4] + two[4] - skip
+    if equal < similarity * (two[2] - one[0] + two[3] - one[1] - equal):
+        return None
+    return one[0], one[1], two[2], two[3], equal
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY,
                       hashes: int = HASHES) -> DataFrame:
     """Passages of ``min_words`` words or more that an earlier document holds too.

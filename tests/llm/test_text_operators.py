@@ -92,6 +92,21 @@ def test_a_passage_meets_a_document_that_holds_all_of_it(spark):
     assert found == {(4 * k + 3, 4 * k + 2) for k in range(40)}
 
 
+def test_passages_with_a_word_more_or_less(spark):
+    """Wherever the word is, also where one side of it has only five words."""
+    rows, cases = [], [(size, at, insert) for size in (52, 58) for at in range(5, size - 5, 3) for insert in (True, False)]
+    for k, (size, at, insert) in enumerate(cases):
+        words = prose(20000 + k, size).split()
+        edited = [*words[:at], "inserted", *words[at:]] if insert else [*words[:at], *words[at + 1:]]
+        rows += [(2 * k + i, " ".join([prose(30000 + 2 * k + i, 40), *piece, prose(40000 + 2 * k + i, 40)])) for i, piece in enumerate((words, edited))]
+        texts = [np.array([hash(w) for w in text.split()], np.int64).view(np.uint64) for _, text in rows[-2:]]
+        for shift in (0, 1 if insert else -1):  # from either side of the edit
+            assert passages.matching_passages(*texts, [shift], 50, 0.8), (size, at, insert, shift)
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    missed = [case for k, case in enumerate(cases) if (2 * k + 1, 2 * k) not in found]
+    assert not missed
+
+
 def test_compact_windows_hold_every_passage_once():
     rng = np.random.default_rng(3)
     shingles = rng.integers(1, 2**63, 200, dtype=np.uint64)
