@@ -25,7 +25,8 @@ from holdwise.session import ship_package
 OWN_UNITS = 1000         # frequent words that the recurrent part tells apart
 BUCKETS = 256            # endings that stand for all other words
 FREQUENT = 200_000       # words whose counts are broadcast
-TRAINING_TEXTS = 3000    # texts that the recurrent part learns from
+ROUNDS = 3               # times that the recurrent part reads all training texts
+RATE = 0.004
 SCORED_BYTES = 8 << 20
 END = np.uint64(0x8000000000000001)
 
@@ -130,29 +131,53 @@ def look_up(v: Vocabulary, hashes: np.ndarray, buckets: np.ndarray) -> tuple[np.
     return np.where(known, v.count[at], 0), np.where(own, v.unit[at], v.bucket_unit[buckets]), own
 
 
-def fit(texts: pa.Array, v: Vocabulary) -> recurrent.RecurrentModel:
-    """Train the recurrent part on a bounded sample of texts."""
+def fit(docs: DataFrame, v: Vocabulary) -> recurrent.RecurrentModel:
+    """Train the recurrent part on every text of ``docs``.
+
+    In each round, every partition trains on its own texts from the same
+    weights; the results are averaged by the units read, in a tree of tasks.
+    """
+    spark = docs.sparkSession
     weight = np.zeros(len(v.bucket_unit) + int((v.unit >= 0).sum()))
     weight[v.bucket_unit] = v.bucket_count + v.bucket_unseen
     weight[v.unit[v.unit >= 0]] = v.count[v.unit >= 0]
     end = int(v.unit[v.word == END][0]) if (v.word == END).any() else int(v.bucket_unit[0])
     model = recurrent.new_model(weight, end)
-    units = []
-    for _, _, data, offsets in text_slices(texts):
-        _, hashes, buckets, first = tokens_of(data, offsets)
-        unit = look_up(v, hashes, buckets)[1]
-        units += [unit[a:b] for a, b in zip(first[:-1], first[1:])]
-    if units:
-        recurrent.train(model, units)
+    names = list(model.weight)
+    for k in range(ROUNDS):
+        shared, rate = spark.sparkContext.broadcast((v, model)), RATE * (1 - 0.9 * k / ROUNDS)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            v, start = shared.value
+            own = recurrent.RecurrentModel({name: w.copy() for name, w in start.weight.items()}, start.class_size, start.end)
+            moments, read = {}, 0
+            for batch in batches:
+                for _, _, data, offsets in text_slices(batch.column("text")):
+                    _, hashes, buckets, first = tokens_of(data, offsets)
+                    unit = look_up(v, hashes, buckets)[1]
+                    recurrent.train(own, [unit[a:b] for a, b in zip(first[:-1], first[1:])], 1, rate, 0.0, moments)
+                    read += len(unit)
+            if read:
+                flat = np.concatenate([own.weight[name].ravel() for name in names]).astype(np.float32)
+                yield pa.record_batch([pa.array([read]), pa.array([flat.tobytes()], pa.binary())], ["read", "weights"])
+
+        parts = docs.select("text").mapInArrow(run, "read long, weights binary").rdd.map(
+            lambda r: (r.read, np.frombuffer(r.weights, np.float32) * np.float64(r.read)))
+        read, total = parts.treeAggregate((0, 0.0), _added, _added, depth=3)
+        shared.unpersist()
+        if not read:
+            break
+        at = 0
+        for name in names:
+            old = model.weight[name]
+            model.weight[name] = (total[at:at + old.size] / read).astype(np.float32).reshape(old.shape)
+            at += old.size
+        model.learned = read
     return model
 
 
-def training_texts(docs: DataFrame, texts: int = TRAINING_TEXTS) -> pa.Array:
-    """At most ``texts`` whole texts, an even choice by the hash of the id."""
-    chosen = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen.distinct()), "doc_id")
-    table = found.toArrow().sort_by("doc_id")
-    return table["text"].combine_chunks()
+def _added(one: tuple, two: tuple) -> tuple:
+    return one[0] + two[0], one[1] + two[1]
 
 
 def score(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -169,7 +194,7 @@ def score(docs: DataFrame, learn_from: Column) -> DataFrame:
     learned = docs.where(learn_from)
     counts = written(word_counts(learned), "word-counts")
     v = vocabulary(counts)
-    shared = spark.sparkContext.broadcast((v, fit(training_texts(learned), v)))
+    shared = spark.sparkContext.broadcast((v, fit(learned, v)))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

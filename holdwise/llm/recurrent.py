@@ -21,11 +21,12 @@ LANES = 64
 
 @dataclass
 class RecurrentModel:
-    """Weights by name, and which unit ends a text."""
+    """Weights by name, which unit ends a text, and how many units each round of training read."""
 
     weight: dict[str, np.ndarray]
     class_size: int
     end: int
+    learned: int = 0
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -125,10 +126,17 @@ def _gradients(model: RecurrentModel, inputs: np.ndarray, targets: np.ndarray, h
     return loss, g, h
 
 
-def train(model: RecurrentModel, texts: list[np.ndarray], epochs: int = 3, rate: float = 0.004) -> list[float]:
-    """Fit on texts given as units, each closed by the end unit; returns the mean loss per unit and epoch."""
-    moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in model.weight.items()}
-    rng, losses, n = np.random.default_rng(2), [], 0
+def train(model: RecurrentModel, texts: list[np.ndarray], epochs: int = 3, rate: float = 0.004,
+          fall: float = 0.9, moments: dict | None = None) -> list[float]:
+    """Fit on texts given as units, each closed by the end unit; returns the mean loss per unit and epoch.
+
+    The rate falls by the share ``fall`` on the way. Calls that share the dict
+    ``moments`` go on as one training.
+    """
+    moments = {} if moments is None else moments
+    for name, v in model.weight.items():
+        moments.setdefault(name, (np.zeros_like(v), np.zeros_like(v)))
+    rng, losses, n = np.random.default_rng(2), [], moments.get("steps", 0)
     total = sum(map(len, texts))
     lanes = max(1, min(LANES, total // WINDOW))
     for epoch in range(epochs):
@@ -141,7 +149,7 @@ def train(model: RecurrentModel, texts: list[np.ndarray], epochs: int = 3, rate:
             part, g, h = _gradients(model, inputs[at:at + WINDOW], targets[at:at + WINDOW], h)
             loss, n = loss + part, n + 1
             size = inputs[at:at + WINDOW].size
-            pace = rate * (1 - 0.9 * (epoch + at / steps) / epochs)
+            pace = rate * (1 - fall * (epoch + at / steps) / epochs)
             for name, value in model.weight.items():
                 first, second = moments[name]
                 slope = g[name] / size
@@ -149,6 +157,7 @@ def train(model: RecurrentModel, texts: list[np.ndarray], epochs: int = 3, rate:
                 second += 0.001 * (slope ** 2 - second)
                 value -= pace * (first / (1 - 0.9 ** n)) / (np.sqrt(second / (1 - 0.999 ** n)) + 1e-8)
         losses.append(loss / max(steps * lanes, 1))
+    moments["steps"] = n
     return losses
 
 

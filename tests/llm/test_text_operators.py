@@ -206,6 +206,15 @@ def test_recurrent_gradients_and_whole_texts():
     assert both[0] == pytest.approx(both[2]) and both[1] > both[0]
 
 
+def test_the_recurrent_part_learns_from_every_text(spark):
+    docs = spark.createDataFrame([(i, prose(i % 50, 6)) for i in range(4000)], "doc_id long, text string").repartition(4)
+    v = lmscore.vocabulary(lmscore.word_counts(docs))
+    model = lmscore.fit(docs, v)
+    assert model.learned == v.tokens == 4000 * 7
+    fresh = recurrent.new_model(np.ones(len(model.weight["input"])), model.end)
+    assert all(np.isfinite(w).all() and w.shape == fresh.weight[name].shape for name, w in model.weight.items())
+
+
 def test_scores_follow_counts(docs):
     from pyspark.sql import functions as F
     found = by_id(lmscore.score(docs, F.col("doc_id") != 10))
