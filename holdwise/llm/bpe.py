@@ -1,11 +1,9 @@
 """Byte-pair encoding of whole texts with reuse of what many documents share.
 
-Texts are cut into chunks where a rolling hash of the last bytes says so, so
-equal passages give equal chunks wherever they stand. Each worker encodes a
-chunk once and keeps the result. A cut may fall inside a word, where a chunk's
-tokens would differ from the whole text's: the ends on both sides are then
-encoded anew as one piece up to white space, where the tokenizer itself always
-splits. From there on both sides agree with the encoding of the whole text.
+Texts are cut into chunks at white space where a rolling hash of the bytes
+before it says so, so equal passages give equal chunks wherever they stand.
+Each worker encodes a chunk once and keeps the result. The tokenizer itself
+always splits at white space, so the chunks' tokens are those of the whole text.
 """
 
 from __future__ import annotations
