@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,36 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdwise.llm import bytelevel
 from holdwise.llm.tables import written
 from holdwise.session import ship_package
 
-# How byte-level vocabularies of this kind split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LENGTHS_PER_BLOCK = 1024
-_ENCODINGS: dict[int, object] = {}
 
 
-def _encoding(ranks: bytes):
-    """The tokenizer of this worker process."""
-    key = hash(ranks)
-    if key not in _ENCODINGS:
-        import tiktoken
-        pairs = (line.split() for line in ranks.splitlines())
-        _ENCODINGS[key] = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
-                                            mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
-    return _ENCODINGS[key]
-
-
-def encoded_lengths(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """(doc_id, n_tokens) of every row under the vocabulary in ``ranks_path``; null and empty texts have none."""
+def encoded_lengths(docs: DataFrame, byte_tokenizer: str) -> DataFrame:
+    """(doc_id, n_tokens) of every row under a byte-level vocabulary (JSON file); null and empty texts have none."""
     ship_package(docs.sparkSession)
-    with open(ranks_path, "rb") as f:
+    with open(byte_tokenizer, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _encoding(shared.value).encode_ordinary
+        ids = bytelevel.encoder(shared.value).ids
         for batch in batches:
-            sizes = [len(count(text)) if text else 0 for text in batch.column("text").to_pylist()]
+            sizes = [len(ids(text)) if text else 0 for text in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), pa.array(np.array(sizes, np.int64))], ["doc_id", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -80,8 +65,3 @@ def context_totals(lengths: DataFrame) -> DataFrame:
             .select("context_limit", "n_docs", "tokens", "docs_reaching", "tokens_reaching",
                     (F.col("all_tokens") - F.col("tokens_reaching") + limit * F.col("docs_reaching")).alias("tokens_within"),
                     (1 - (F.col("docs_reaching") - F.col("n_docs")) / F.col("all_docs")).alias("quantile")))
-
-
-def byte_tokenizer() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdwise.llm import bpe, lengths, lmscore, mixing, ordermin, passages, quality, simhash, toxicity
+from holdwise.llm import alignment, bpe, lengths, licenses, lmscore, mixing, ordermin, passages, quality, simhash, toxicity
 from holdwise.llm.tables import documents, id_remainder
 from holdwise.sources.tables import read_table
 
@@ -25,6 +25,16 @@ def word_end_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def piece_model() -> str:
+    """The piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """Trained on labelled documents of three of the four parts of the id split."""
     labels = read_table(spark, root, "labels").where(id_remainder(F.col("doc_id"), 4) != HELD_OUT)
@@ -66,7 +76,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of the corpus for every context limit, and the distribution of document lengths."""
-    return lengths.context_totals(lengths.encoded_lengths(documents(spark, root), lengths.byte_tokenizer()))
+    return lengths.context_totals(lengths.encoded_lengths(documents(spark, root), byte_tokenizer()))
 
 
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +90,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 7) == HELD_OUT
     return lmscore.score(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                                  "train_tokens", "base_score", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their pairings are."""
+    return alignment.align_tokenizers(documents(spark, root), byte_tokenizer(), piece_model())
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names, by known phrases and by the wording of notices."""
+    return licenses.scan(documents(spark, root))
