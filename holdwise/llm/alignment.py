@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,48 +29,53 @@ def piece_encoder(model: bytes) -> tuple:
         import sentencepiece
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = pieces.id_to_piece(list(range(pieces.get_piece_size())))
-        _PIECES[key] = pieces, [bytes([int(n[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", n) else n.replace("▁", " ").encode()
-                                for n in names]
+        _PIECES[key] = pieces, [bytes([int(name[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", name) else name.replace("▁", " ").encode()
+                                for name in names]
     return _PIECES[key]
 
 
-class Side:
-    """Byte lengths and printed ids of one vocabulary."""
+class Vocabularies:
+    """Byte lengths of the tokens of both vocabularies, and how ids are printed in groups."""
 
-    def __init__(self, token: list[bytes], end_mark: str):
-        self.token = token
-        self.size = np.array([len(t) for t in token], np.int64)
-        #: "id," for a token inside its group, then "id" and ``end_mark`` for the last one.
-        self.printed = np.array([f"{i}," for i in range(len(token))] + [f"{i}{end_mark}" for i in range(len(token))], object)
+    def __init__(self, left: list[bytes], right: list[bytes]):
+        self.left, self.right = (np.array([len(token) for token in tokens], np.int64) for tokens in (left, right))
+        inside = lambda tokens: [f"{i}," for i in range(len(tokens))]
+        last = lambda tokens, mark: [f"{i}{mark}" for i in range(len(tokens))]
+        self.printed = np.array(inside(left) + last(left, "|") + inside(right) + last(right, ";"), object)
 
 
 def cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either side lie before each byte offset at which both have an end, in order."""
-    at_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1)))
-    at_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1)))
+    at_a = dict(zip(ends_a.tolist(), count(1)))
+    at_b = dict(zip(ends_b.tolist(), count(1)))
     common = sorted(at_a.keys() & at_b.keys())
-    return np.array([at_a[end] for end in common], np.int64), np.array([at_b[end] for end in common], np.int64)
+    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
 
 
-def align(a: np.ndarray, b: np.ndarray, left: Side, right: Side) -> tuple[int, str, np.ndarray]:
+def align(a: np.ndarray, b: np.ndarray, known: Vocabularies) -> tuple[int, str, np.ndarray]:
     """(groups, their digest, links) of a text's ids ``a`` and ``b``, which spell the same bytes.
 
     The groups are the slices between common ends, printed as "a1,a2|b1;a3|b2". Within
     a slice each stretch between neighbouring ends of either side is one overlapping pair;
     a link is that pair as ``a id * size of the right vocabulary + b id``.
     """
-    ends_a, ends_b = np.cumsum(left.size[a]), np.cumsum(right.size[b])
+    ends_a, ends_b = np.cumsum(known.left[a]), np.cumsum(known.right[b])
     cut_a, cut_b = cuts(ends_a, ends_b)
-    last_a, last_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
-    last_a[cut_a - 1] = last_b[cut_b - 1] = True
-    group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
-    ordered = np.empty(len(a) + len(b), object)
-    ordered[np.arange(len(a)) + np.append(0, cut_b)[group_a]] = left.printed[a + last_a * len(left.size)]
-    ordered[np.arange(len(b)) + cut_a[group_b]] = right.printed[b + last_b * len(right.size)]
-    digest = hashlib.sha256("".join(ordered.tolist())[:-1].encode()).hexdigest()
-    stretch = np.union1d(ends_a, ends_b)
-    links = a[np.searchsorted(ends_a, stretch)] * np.int64(len(right.size)) + b[np.searchsorted(ends_b, stretch)]
-    return len(cut_a), digest, links
+
+    size_a, size_b = np.diff(cut_a, prepend=0), np.diff(cut_b, prepend=0)
+    print_a, print_b = a.copy(), b + 2 * len(known.left)
+    print_a[cut_a - 1] += len(known.left)
+    print_b[cut_b - 1] += len(known.right)
+    ordered = np.empty(len(a) + len(b), np.int64)
+    ordered[np.arange(len(a)) + np.repeat(cut_b - size_b, size_a)] = print_a
+    ordered[np.arange(len(b)) + np.repeat(cut_a, size_b)] = print_b
+    digest = hashlib.sha256("".join(known.printed[ordered].tolist())[:-1].encode()).hexdigest()
+
+    is_end_a, is_end_b = np.zeros((2, int(ends_a[-1]) + 1), np.int32)
+    is_end_a[ends_a] = is_end_b[ends_b] = 1
+    stretch = np.flatnonzero(is_end_a | is_end_b)
+    in_a, in_b = (np.cumsum(is_end, dtype=np.int32)[stretch] - is_end[stretch] for is_end in (is_end_a, is_end_b))
+    return len(cut_a), digest, a[in_a] * np.int64(len(known.right)) + b[in_b]
 
 
 def _blocks(column: pa.Array) -> Iterator[tuple[int, int]]:
@@ -102,21 +108,21 @@ def aligned_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = bytelevel.encoder(shared.value[0])
         pieces, piece_bytes = piece_encoder(shared.value[1])
-        left, right = Side(encoder.token, "|"), Side(piece_bytes, ";")
+        known = Vocabularies(encoder.token, piece_bytes)
         made = 0
         for batch in batches:
             for low, high in _blocks(batch.column("text")):
                 counts, digests, links, times = [], [], [], []
-                for text in batch.column("text")[low:high].to_pylist():
-                    spelled = f" {text}".encode() if text else b""
-                    a, b = (encoder.ids(f" {text}"), pieces.encode(text)) if text else ([], [])
-                    if not text or b"".join([left.token[i] for i in a]) != spelled or b"".join([right.token[i] for i in b]) != spelled:
+                texts = [text or "" for text in batch.column("text")[low:high].to_pylist()]
+                for text, b in zip(texts, pieces.encode(texts, num_threads=1)):
+                    if not text or b"".join([piece_bytes[i] for i in b]) != f" {text}".encode():
                         counts.append((0, 0, 0, 0))
                         digests.append("")
                         links.append(np.zeros(0, np.int64))
                         times.append(np.zeros(0, np.int64))
                         continue
-                    n_groups, digest, found = align(np.array(a, np.int64), np.array(b, np.int64), left, right)
+                    a = encoder.array(f" {text}")  # byte-level ids always spell their text
+                    n_groups, digest, found = align(a, np.array(b, np.int64), known)
                     counts.append((len(a), len(b), n_groups, len(found)))
                     digests.append(digest)
                     found, often = np.unique(found, return_counts=True)
@@ -125,14 +131,14 @@ def aligned_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Da
                 pairs, at, n_docs = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
                 borders = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
                 n_a, n_b, n_groups, n_links = (pa.array(c, pa.int64()) for c in zip(*counts))
-                texts = pa.StructArray.from_arrays(
+                rows = pa.StructArray.from_arrays(
                     [batch.column("doc_id")[low:high], n_a, n_b, n_groups, n_links, pa.array(digests, pa.string()),
                      pa.ListArray.from_arrays(borders, pa.array(at, pa.int32())),
                      pa.ListArray.from_arrays(borders, pa.array(np.concatenate(times), pa.int32()))],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "at", "times"])
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.record_batch([pa.array([f"{TaskContext.get().partitionId()}-{made}"]), one(pa.array(pairs, pa.int64())),
-                                       one(pa.array(n_docs, pa.int32())), one(texts)], ["block", "pairs", "n_docs", "texts"])
+                                       one(pa.array(n_docs, pa.int32())), one(rows)], ["block", "pairs", "n_docs", "texts"])
                 made += 1
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)

@@ -6,6 +6,8 @@ import json
 import os
 import re
 
+import numpy as np
+
 # How byte-level vocabularies of this kind split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_BLANK = 50_000
@@ -41,8 +43,18 @@ class ByteLevelEncoder:
             self.token[i] = token
 
     def ids(self, text: str) -> list[int]:
-        if len(text) < LONG_BLANK or not _LONG_BLANK.search(text):
-            return self.fast.encode_ordinary(text)
+        return self.fast.encode_ordinary(text) if self._is_fast(text) else self._patiently(text)
+
+    def array(self, text: str) -> np.ndarray:
+        if self._is_fast(text):
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        return np.array(self._patiently(text), np.int64)
+
+    @staticmethod
+    def _is_fast(text: str) -> bool:
+        return len(text) < LONG_BLANK or not _LONG_BLANK.search(text)
+
+    def _patiently(self, text: str) -> list[int]:
         if self.patient is None:
             from tokenizers import Tokenizer
             self.patient = Tokenizer.from_str(self.source)
