@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 from pyspark import TaskContext
@@ -121,14 +122,15 @@ def aligned_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Da
                         links.append(np.zeros(0, np.int64))
                         times.append(np.zeros(0, np.int64))
                         continue
-                    a = encoder.array(f" {text}")  # byte-level ids always spell their text
-                    n_groups, digest, found = align(a, np.array(b, np.int64), known)
+                    a = encoder.ids(f" {text}")  # byte-level ids always spell their text
+                    n_groups, digest, found = align(np.array(a, np.int64), np.array(b, np.int64), known)
                     counts.append((len(a), len(b), n_groups, len(found)))
                     digests.append(digest)
                     found, often = np.unique(found, return_counts=True)
                     links.append(found)
                     times.append(often)
-                pairs, at, n_docs = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+                at, pairs = pd.factorize(np.concatenate(links))
+                n_docs = np.bincount(at)
                 borders = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
                 n_a, n_b, n_groups, n_links = (pa.array(c, pa.int64()) for c in zip(*counts))
                 rows = pa.StructArray.from_arrays(
