@@ -108,6 +108,26 @@ def trend(df: DataFrame, mode: str, selection: str | None, metric: str,
     return components.unionByName(summary)
 
 
+def all_trends(df: DataFrame) -> DataFrame:
+    """The summary series of every account and instrument: mode, selection, metric, report_date, value.
+
+    A point needs rows with that metric on that date only, so the series of a
+    date follow from the rows of the date.
+    """
+    parts = []
+    for mode, metrics in METRICS.items():
+        named = df.where(F.col(MODE_COLUMNS[mode][0]).isNotNull())
+        for reduction in sorted(set(metrics.values())):
+            values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v"))
+                               for m, r in metrics.items() if r == reduction])
+            rows = named.select(F.lit(mode).alias("mode"), F.col(MODE_COLUMNS[mode][0]).alias("selection"), "report_date", F.inline(values))
+            parts.append(reduce_by(rows.where(F.col("v").isNotNull()), ["mode", "selection", "metric", "report_date"], "v", reduction))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def metric_matrix(df: DataFrame, selections: dict[str, str | None]) -> DataFrame:
     """Summary series of every registered (mode, metric) in one pass over the data.
 

@@ -102,6 +102,16 @@ def stage_files(report_files: DataFrame, rows: DataFrame, sheet_cells: DataFrame
         "selected", "override_date", "uploaded_at", "archive_id")
 
 
+def stage_workbooks(report_files: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Status rows like those of ``stage_files`` for raw workbooks, from their parse status."""
+    joined = report_files.join(workbooks.withColumnRenamed("error", "parse_error"), "file_id")
+    error = (F.when(~accepted_suffix("filename"), F.lit("unsupported")).when(F.col("parse_error").isNotNull(), F.col("parse_error"))
+             .when(F.col("report_date").isNull(), F.lit("missing date")))
+    return joined.withColumn("error", error).select(
+        "file_id", "batch_id", "file_seq", "filename", "layout", F.when(error.isNull(), F.col("report_date")).alias("report_date"),
+        error.isNull().alias("valid"), "error", "n_rows", "selected", "override_date", "uploaded_at", "archive_id")
+
+
 def with_effective_date(staged: DataFrame) -> DataFrame:
     """Effective date: the batch override for selected valid files, else the staged date."""
     use = F.col("selected") & F.col("valid") & F.col("override_date").isNotNull()
@@ -145,6 +155,14 @@ def validate_keys(staged: DataFrame, rows: DataFrame) -> DataFrame:
                       error.isNull().alias("valid"), error.alias("error"))
 
 
+def rejected_files(staged: DataFrame, key_check: DataFrame) -> DataFrame:
+    """Selected files that cannot be stored, with their error (staging or key checks)."""
+    chosen = staged.where("selected").select("file_id", "batch_id", "filename", "valid", F.col("error").alias("stage_error"))
+    joined = chosen.join(key_check.select("file_id", F.col("error").alias("key_error")), "file_id", "left")
+    error = F.when(~F.col("valid"), F.col("stage_error")).otherwise(F.col("key_error"))
+    return joined.where(error.isNotNull()).select("file_id", "batch_id", "filename", error.alias("error"))
+
+
 def observations(staged: DataFrame, rows: DataFrame) -> DataFrame:
     """Price observations of selected valid files: one per file row, numbered within the file."""
     chosen = with_effective_date(selected_valid(staged)).select(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdwise.functions.dates import display_date
+from holdwise.functions.labels import number_texts
 from holdwise.operators import conflicts as C
 from holdwise.operators.staging import selected_valid
 from holdwise.plans.common import holdings
 from holdwise.plans.staging import Upload
+from holdwise.session import ship_package
 
 
 def _conflicts(spark: SparkSession, root: str, up: Upload | None = None) -> DataFrame:
@@ -58,6 +61,20 @@ def staging_summary(spark: SparkSession, root: str) -> DataFrame:
         0, subset=["affected_isins", "differences"])
 
 
+def conflict_review_list(spark: SparkSession, root: str) -> DataFrame:
+    """The price conflicts of every batch as users read them before they confirm it, in reading order."""
+    ship_package(spark)
+    up = Upload(spark, root)
+    found = _conflicts(spark, root, up).join(up.report_files.select("file_id", "file_seq"), "file_id")
+    index = F.substring_index("observation_id", ":", -1).cast("int")
+    order = Window.partitionBy("batch_id").orderBy("report_date", "isin", "filename", "file_seq", "file_id", index)
+    shown = found.withColumn("texts", number_texts(F.concat(F.array("incoming_value"), F.col("existing_values"))))
+    accounts = F.when(F.size("existing_accounts") > 0, F.array_join("existing_accounts", "、")).otherwise("—")
+    return shown.select("observation_id", "batch_id", F.row_number().over(order).alias("pos"), "isin",
+                        display_date("report_date").alias("shown_date"), "filename", F.get("texts", F.lit(0)).alias("incoming"),
+                        F.array_join(F.slice("texts", 2, F.size("existing_values")), "、").alias("existing"), accounts.alias("accounts"))
+
+
 def _conflicts_sql() -> str:
     from holdwise.plans.common import sql_trim
     from holdwise.plans.staging import OBSERVATIONS_SQL, STAGED_SQL

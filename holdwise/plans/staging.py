@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdwise.functions.dates import display_date, iso_weekday, previous_weekday
 from holdwise.functions.labels import layout_label
+from holdwise.operators import sheets as SH
 from holdwise.operators import staging as S
+from holdwise.operators.merge import LACKS
 from holdwise.session import checkpoint_root
 from holdwise.sources.tables import read_table
 
@@ -59,6 +61,40 @@ class Upload:
         return S.observations(self.staged, self.rows)
 
 
+class WholeUpload(Upload):
+    """All staged files: those with delivered rows and the raw workbooks, whose parsed rows join them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        checkpoint_root(spark)
+        cells = self.sheet_cells.repartition(*SH.SHEET)
+        info = SH.sheet_info(cells).checkpoint(eager=True)
+        parsed = SH.parse_sheets(cells, info).checkpoint(eager=True)
+        self.workbooks = SH.workbook_status(info, parsed).checkpoint(eager=True)
+        self.sheet_report = SH.sheet_report(info, parsed)
+        self.parsed = parsed
+
+    @property
+    def rows(self) -> DataFrame:
+        """Rows of either kind; those of workbooks have no remark column and say so in ``lacks``."""
+        if self._rows is None:
+            workbooks = S.sheet_file_ids(self.sheet_cells)
+            delivered = S.file_rows(self.upload_rows.join(workbooks, "file_id", "left_anti"))
+            delivered = delivered.withColumn(LACKS, F.lit(None).cast("array<string>"))
+            place = F.row_number().over(Window.partitionBy("file_id").orderBy("sheet_idx", "row_idx")) - 1
+            parsed = self.parsed.join(self.workbooks.where("valid"), "file_id", "left_semi").withColumn("row_no", place)
+            parsed = parsed.withColumn("remark", F.lit(None).cast("string")).withColumn(LACKS, F.array(F.lit("remark")))
+            self._rows = delivered.unionByName(parsed.select(*delivered.columns)).checkpoint(eager=True)
+        return self._rows
+
+    @property
+    def staged(self) -> DataFrame:
+        if self._staged is None:
+            delivered = S.stage_files(self.report_files, self.rows, self.sheet_cells)
+            self._staged = delivered.unionByName(S.stage_workbooks(self.report_files, self.workbooks)).checkpoint(eager=True)
+        return self._staged
+
+
 def file_acceptance(spark: SparkSession, root: str) -> DataFrame:
     """Suffix check of every staged file; unsupported files stay listed with an error."""
     files = read_table(spark, root, "report_files")

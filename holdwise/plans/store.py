@@ -13,47 +13,35 @@ from pyspark.sql import functions as F
 from holdwise.operators import conflicts as C
 from holdwise.operators.backfill import (backfill_from_stored, newest_classification,
                                          sequential_fill)
-from holdwise.operators.merge import KEY_COLUMNS, last_wins, with_key
-from holdwise.operators.staging import selected_valid
-from holdwise.plans.staging import Upload, file_results
+from holdwise.operators.merge import KEY_COLUMNS, LACKS, last_wins, with_key
+from holdwise.operators.staging import observations, rejected_files, selected_valid
+from holdwise.plans.staging import Upload, WholeUpload, file_results
 from holdwise.schema import STORED_COLUMNS
 from holdwise.session import scratch_dir
-from holdwise.sources.store import HoldingsStore
-from holdwise.sources.tables import read_table
+from holdwise.sources.store import REJECTED, RESULTS, HoldingsStore
+from holdwise.sources.tables import read_table, table_path
 
+REVIEWED = "reviewed"
 
-def import_holdings(spark: SparkSession, root: str, label: str) -> HoldingsStore:
-    """A new store below the checkpoint folder holding the folder's stored holdings."""
-    return HoldingsStore.create(spark, scratch_dir(spark, label), read_table(spark, root, "holdings"))
 
+def import_holdings(spark: SparkSession, root: str, label: str, derived=None) -> HoldingsStore:
+    """A new store below the checkpoint folder that takes over the folder's stored holdings."""
+    return HoldingsStore.take_over(spark, scratch_dir(spark, label), table_path(root, "holdings"), derived)
 
-def rejected_files(up: Upload) -> DataFrame:
-    """Selected files that cannot be stored, with their error (staging or key checks)."""
-    staged = up.staged.where("selected").select("file_id", "batch_id", "filename", "valid",
-                                                F.col("error").alias("stage_error"))
-    keys = up.key_check.select("file_id", F.col("error").alias("key_error"))
-    joined = staged.join(keys, "file_id", "left")
-    error = F.when(~F.col("valid"), F.col("stage_error")).otherwise(F.col("key_error"))
-    return joined.where(error.isNotNull()).select("file_id", "batch_id", "filename",
-                                                  error.alias("error"))
 
-
-def apply_files(store: HoldingsStore, incoming: DataFrame, backfill: bool = True,
-                extra: list[str] | None = None, before_apply=None,
-                decided: DataFrame | None = None) -> None:
-    """Store incoming rows: exact sequential backfill (optional), last file wins, keyed upsert."""
+def apply_files(store: HoldingsStore, incoming: DataFrame, backfill: bool = True, extra: list[str] | None = None, **write) -> None:
+    """Store incoming rows: exact sequential backfill (optional), last file wins, keyed upsert (``write``: its options)."""
     if backfill:
-        incoming = sequential_fill(incoming, store.read())
-    latest = last_wins(incoming).select(*STORED_COLUMNS, *(extra or []))
-    store.upsert(latest, before_apply, decided)
+        incoming = sequential_fill(incoming, store.read(write.get("onto")))
+    lacks = [LACKS] if LACKS in incoming.columns else []
+    store.upsert(last_wins(incoming).select(*STORED_COLUMNS, *(extra or []), *lacks), **write)
 
 
 def upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     """Incoming rows upserted by key, every incoming column overwriting (no backfill)."""
     up = Upload(spark, root)
     store = import_holdings(spark, root, "upsert")
-    store.quarantine(rejected_files(up))
-    apply_files(store, up.incoming(), backfill=False)
+    apply_files(store, up.incoming(), backfill=False, notes={REJECTED: rejected_files(up.staged, up.key_check)})
     return store.read().select(*STORED_COLUMNS)
 
 
@@ -79,8 +67,7 @@ def sequential_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The final table after storing incoming files one by one, each backfilled from the table."""
     up = Upload(spark, root)
     store = import_holdings(spark, root, "sequential")
-    store.quarantine(rejected_files(up))
-    apply_files(store, up.incoming())
+    apply_files(store, up.incoming(), notes={REJECTED: rejected_files(up.staged, up.key_check)})
     return store.read().select(*STORED_COLUMNS)
 
 
@@ -93,23 +80,63 @@ def held_or_done(results: DataFrame, plan: DataFrame) -> DataFrame:
             .withColumn("status", F.when(waits, F.lit("held")).otherwise(F.col("status"))).drop("_held"))
 
 
-def store_batch(spark: SparkSession, root: str) -> DataFrame:
-    """First review pass of every batch: clean files stored, conflicted files held.
+def first_pass(up: Upload, store: HoldingsStore, stored: DataFrame) -> DataFrame:
+    """Store every batch's files without price conflicts; returns the plan (file_id, batch_id, action, conflicts).
 
-    Files written are the selected valid key-valid files without price
-    conflicts; held files stay staged for review, rejected ones are
-    quarantined with their error. The store's ``results`` say for every selected
-    file whether it was completed, failed or is held.
+    Held files stay staged. The store keeps the result of every selected file, the
+    rejected files with their error, and the fingerprint of each batch's conflicts, by which
+    a later confirmation knows what was reviewed.
     """
-    up = Upload(spark, root)
-    holdings = read_table(spark, root, "holdings")
-    conflicts = C.nav_conflicts(holdings, up.observations())
+    conflicts = C.nav_conflicts(stored, up.observations()).checkpoint(eager=True)
     plan = C.review_plan(selected_valid(up.staged), conflicts).checkpoint(eager=True)
     writes = plan.where(F.col("action") == "write").select("file_id")
+    apply_files(store, up.incoming().join(writes, "file_id", "left_semi"), notes={
+        REJECTED: rejected_files(up.staged, up.key_check), RESULTS: held_or_done(file_results(up), plan),
+        REVIEWED: C.conflict_signature(conflicts)})
+    return plan
+
+
+def store_batch(spark: SparkSession, root: str) -> DataFrame:
+    """First review pass of every batch: clean files stored, conflicted files held."""
     store = import_holdings(spark, root, "batch")
-    store.quarantine(rejected_files(up))
-    apply_files(store, up.incoming().join(writes, "file_id", "left_semi"))
-    store.add_results(held_or_done(file_results(up), plan))
+    first_pass(Upload(spark, root), store, read_table(spark, root, "holdings"))
+    return store.read().select(*STORED_COLUMNS)
+
+
+def import_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every upload batch imported whole, raw workbooks and delivered rows together.
+
+    The rules are those of ``store_batch``. Sheets that gave no rows for an error
+    are kept in the store's notes as ``failed_sheets``.
+    """
+    up = WholeUpload(spark, root)
+    store = import_holdings(spark, root, "import")
+    first_pass(up, store, read_table(spark, root, "holdings"))
+    store.note(failed_sheets=up.sheet_report.where("error is not null"))
+    return store.read().select(*STORED_COLUMNS)
+
+
+def confirm_held(store: HoldingsStore, up: Upload, plan: DataFrame) -> None:
+    """Second confirmation of every batch with held files.
+
+    The conflicts of the held files are found again in the table as it stands. A batch whose
+    conflicts are those that were reviewed is stored, as a whole, despite them;
+    any other goes back to review, and the store notes its new conflicts as ``reopened``.
+    """
+    held = up.staged.join(plan.where("action = 'hold'"), "file_id", "left_semi")
+    found = C.nav_conflicts(store.read(), observations(held, up.rows)).checkpoint(eager=True)
+    same = store.noted(REVIEWED).join(C.conflict_signature(found), ["batch_id", "signature"], "left_semi")
+    confirmed = held.join(same, "batch_id", "left_semi").select("file_id")
+    reopened = held.join(same, "batch_id", "left_anti").select("batch_id").distinct().join(found, "batch_id", "left")
+    apply_files(store, up.incoming().join(confirmed, "file_id", "left_semi"), notes={
+        RESULTS: file_results(up).join(confirmed, "file_id", "left_semi"), "reopened": reopened})
+
+
+def confirm_held_files(spark: SparkSession, root: str) -> DataFrame:
+    """The table after held files are confirmed, each batch unless its conflicts have changed since the review."""
+    up = Upload(spark, root)
+    store = import_holdings(spark, root, "confirm")
+    confirm_held(store, up, first_pass(up, store, read_table(spark, root, "holdings")))
     return store.read().select(*STORED_COLUMNS)
 
 
@@ -133,15 +160,14 @@ def rekey(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 def rekey_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered rows migrated into a new table keyed by (isin, report_date, account_code).
+    """Delivered rows migrated into a table keyed by (isin, report_date, account_code).
 
-    The source table is left as it is; the new table is written beside it.
+    The old rows stay readable under another name beside the new table, without a copy.
     """
-    source = read_table(spark, root, "upload_rows")
-    target = scratch_dir(spark, "rekeyed")
-    rekey(source, KEY_COLUMNS, ["file_id", "row_no"]).write.partitionBy("report_date").parquet(target)
-    out = spark.read.parquet(target).withColumn("report_date", F.col("report_date").cast("date"))
-    return out.select(*KEY_COLUMNS, "n_source", "file_id", "nav")
+    folder = scratch_dir(spark, "rekeyed")
+    old = HoldingsStore.take_over(spark, f"{folder}/delivered_before_rekey", table_path(root, "upload_rows"))
+    new = HoldingsStore.create(spark, f"{folder}/delivered", rekey(old.read(), KEY_COLUMNS, ["file_id", "row_no"]))
+    return new.read().select(*KEY_COLUMNS, "n_source", "file_id", "nav")
 
 
 def upsert_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdwise.operators.analytics import all_trends
 from holdwise.plans.store import import_holdings
 from holdwise.schema import STORED_COLUMNS
 from holdwise.session import checkpoint_root, scratch_dir
@@ -19,14 +20,13 @@ from holdwise.streaming.ingest import HoldingsIngest, start_ingest
 from holdwise.streaming.status import start_status, status_view
 
 
-def run_ingest(spark: SparkSession, stream: DataFrame, root: str, label: str = "ingest"):
+def run_ingest(spark: SparkSession, stream: DataFrame, root: str, label: str = "ingest", derived=None):
     """Ingest ``stream`` into a store imported from ``root``'s holdings; returns the store."""
     checkpoint_root(spark)
-    store = import_holdings(spark, root, label)
+    store = import_holdings(spark, root, label, derived)
     ingest = HoldingsIngest(spark, store, read_table(spark, root, "report_files"),
                             read_table(spark, root, "sheet_cells").select("file_id").distinct())
     start_ingest(stream, ingest, scratch_dir(spark, f"{label}-checkpoint")).awaitTermination()
-    ingest.apply_landed()
     return store
 
 
@@ -36,6 +36,16 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return store.read().select(*STORED_COLUMNS)
 
 
+def stream_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Trend series of every account and instrument, kept current while reports stream in.
+
+    The series of a date are written with its rows, in the same version of the table.
+    """
+    stream = read_table_stream(spark, root, "upload_rows", maxFilesPerTrigger=1)
+    store = run_ingest(spark, stream, root, "trends", {"trends": all_trends})
+    return store.read_derived("trends").select("mode", "selection", "metric", "report_date", "value")
+
+
 def stream_stage_files(spark: SparkSession, root: str) -> DataFrame:
     """Status of staged files maintained while their rows stream in."""
     checkpoint_root(spark)
