@@ -5,7 +5,6 @@ import random
 
 import pytest
 
-import holdwise.sources.store as store_module
 from pyspark.sql import functions as F
 
 from builders import files_df, holding, holdings_df, no_cells, upload_df, upload_row
@@ -15,7 +14,7 @@ from holdwise.operators.backfill import (backfill_from_stored, newest_classifica
 from holdwise.operators.merge import last_wins
 from holdwise.plans.store import apply_files, rekey
 from holdwise.schema import STORED_COLUMNS
-from holdwise.sources.store import STAGING, HoldingsStore, path_exists
+from holdwise.sources.store import HoldingsStore
 
 D1, D2, D3 = dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)
 
@@ -32,97 +31,99 @@ def table(store):
                   for r in store.read().collect())
 
 
-def test_upsert_overwrites_and_adds(spark, folder):
-    store = HoldingsStore.create(spark, f"{folder}/h", holdings_df(spark, [holding("F1", D1, "A001")]))
-    assert store.read().count() == 1
-    store.upsert(holdings_df(spark, [holding("F1", D1, "A001", nav=11.5, remark="備註")]))
-    rows = store.read().collect()
-    assert len(rows) == 1 and rows[0].nav == 11.5 and rows[0].remark == "備註"
-    store.upsert(holdings_df(spark, [holding("F1", D1, "A002", nav=12.0)]))
-    assert table(store) == [("F1", D1, "A001", 11.5, None, None), ("F1", D1, "A002", 12.0, None, None)]
-
-
-def test_upsert_overwrites_with_nulls_and_keeps_other_dates(spark, folder):
-    stored = [holding("F1", D1, "A1", kind="K"), holding("F1", D2, "A1", nav=20.0)]
-    store = HoldingsStore.create(spark, f"{folder}/h", holdings_df(spark, stored))
-    store.upsert(holdings_df(spark, [holding("F1", D1, "A1", nav=None, kind=None)]))
-    assert table(store) == [("F1", D1, "A1", None, None, None), ("F1", D2, "A1", 20.0, None, None)]
-
-
-def test_upsert_is_idempotent(spark, folder):
-    stored = [holding("F1", D1, "A1"), holding("F2", D2, "A1")]
-    store = HoldingsStore.create(spark, f"{folder}/h", holdings_df(spark, stored))
-    batch = holdings_df(spark, [holding("F1", D1, "A1", nav=3.0), holding("F3", D3, "A9")])
-    store.upsert(batch)
-    once = table(store)
-    store.upsert(batch)
-    assert table(store) == once and len(once) == 3
-
-
-def test_keys_match_on_trimmed_text(spark, folder):
-    store = HoldingsStore.create(spark, f"{folder}/h",
-                                 holdings_df(spark, [holding(" F1　", D1, "A1 ")]))
-    store.upsert(holdings_df(spark, [holding("F1", D1, "A1", nav=5.0)]))
-    assert table(store) == [("F1", D1, "A1", 5.0, None, None)]
-
-
-def test_three_accounts_of_one_key_date_are_kept(spark, folder):
-    rows = [holding("F1", D1, a, nav=n) for a, n in (("A1", 12.0), ("A2", 12.1), ("A3", 999.0))]
-    store = HoldingsStore.create(spark, f"{folder}/h", holdings_df(spark, rows[:1]))
-    store.upsert(holdings_df(spark, rows[1:]))
-    assert len(table(store)) == 3
-
-
-def test_schema_grows_and_old_partitions_read_null(spark, folder):
-    store = HoldingsStore.create(spark, f"{folder}/h",
-                                 holdings_df(spark, [holding("F1", D1, "A1"), holding("F2", D2, "A1")]))
-    new = holdings_df(spark, [holding("F1", D1, "A1", nav=2.0)]).withColumn("layout", F.lit("ctbc"))
-    store.upsert(new)
-    got = sorted((r.isin, r.report_date, r.layout) for r in store.read().collect())
-    assert got == [("F1", D1, "ctbc"), ("F2", D2, None)]
-    old = store.read_dates([D2]).collect()
-    assert old[0].layout is None
-
-
-def test_interrupted_swap_is_finished_by_recover(spark, folder):
-    store = HoldingsStore.create(spark, f"{folder}/h",
-                                 holdings_df(spark, [holding("F1", D1, "A1"), holding("F2", D2, "A1")]))
-
-    class Stop(Exception):
-        pass
-
-    def stop():
-        raise Stop()
+@pytest.mark.parametrize("seed", [4, 5])
+def test_upserts_equal_a_keyed_dictionary(spark, folder, seed):
+    """Random writes, some without the remark column, onto the latest version."""
+    rnd = random.Random(seed)
 
-    with pytest.raises(Stop):
-        store.upsert(holdings_df(spark, [holding("F1", D1, "A1", nav=7.0)]), before_apply=stop)
-    assert path_exists(spark, f"{store.path}/{STAGING}")
-    assert table(store)[0][3] == 10.0  # live table untouched so far
-    assert HoldingsStore(spark, store.path).recover() == 1
-    assert table(store) == [("F1", D1, "A1", 7.0, None, None), ("F2", D2, "A1", 10.0, None, None)]
-    assert HoldingsStore(spark, store.path).recover() == 0
-    assert table(store) == [("F1", D1, "A1", 7.0, None, None), ("F2", D2, "A1", 10.0, None, None)]
+    def rows():
+        keys = {(f"I{rnd.randrange(4)}", dt.date(2024, 3, rnd.randrange(1, 6)), f"K{rnd.randrange(3)}") for _ in range(8)}
+        return [holding(*key, nav=rnd.choice([None, rnd.random()]), remark=rnd.choice([None, "r1", "r2"])) for key in sorted(keys)]
+
+    def key(row):
+        return row["isin"], row["report_date"], row["account_code"]
+
+    first = rows()
+    model = {key(r): r for r in first}
+    padded = [{**r, "isin": f" {r['isin']}　"} for r in first]
+    store, history = HoldingsStore.create(spark, f"{folder}/h", holdings_df(spark, padded)), []
+    for turn in range(4):
+        history.append(sorted((k, r["nav"], r["remark"]) for k, r in model.items()) if turn else None)
+        new, lacks = rows(), turn % 2 == 1
+        df = holdings_df(spark, new)
+        store.upsert(df.drop("remark") if lacks else df)
+        for r in new:
+            model[key(r)] = {**r, "remark": model.get(key(r), {}).get("remark")} if lacks else r
+
+    def table(version=None):
+        return sorted((((r.isin.strip("　 "), r.report_date, r.account_code), r.nav, r.remark) for r in store.read(version).collect()), key=repr)
+
+    assert table() == sorted(((k, r["nav"], r["remark"]) for k, r in model.items()), key=repr)
+    for version in (1, 2, 3):
+        assert table(version) == sorted(history[version], key=repr)
+
+
+def test_readers_see_whole_versions_and_a_taken_over_table_stays(spark, folder):
+    days = [dt.date(2023, 7, d) for d in (3, 4, 5)]
+    holdings_df(spark, [holding("X", d, "K") for d in days]).write.parquet(f"{folder}/old")
+    store = HoldingsStore.take_over(spark, f"{folder}/h", f"{folder}/old", {"daily": lambda rows: rows.groupBy("report_date").agg(F.sum("nav").alias("total"))})
+    seen = []
+
+    def look():
+        seen.append(sorted((r.report_date.day, r.nav) for r in HoldingsStore(spark, store.path).read().collect()))
+
+    new = holdings_df(spark, [holding("X", days[0], "K", nav=1.0), holding("Y", days[1], "K", nav=2.0)]).withColumn("layout", F.lit("new"))
+    store.upsert(new, before_publish=look)
+    look()
+    assert seen == [[(3, 10.0), (4, 10.0), (5, 10.0)], [(3, 1.0), (4, 2.0), (4, 10.0), (5, 10.0)]]
+    assert {(r.report_date.day, r.total) for r in store.read_derived("daily").collect()} == {(3, 1.0), (4, 12.0), (5, 10.0)}
+    assert {(r.report_date.day, r.isin, r.layout) for r in store.read().collect()} == {(3, "X", "new"), (4, "X", None), (4, "Y", "new"), (5, "X", None)}
+
+    def die():
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        store.upsert(new.withColumn("nav", F.lit(9.0)), before_publish=die)
+    look()
+    assert seen[2] == seen[1] and spark.read.parquet(f"{folder}/old").count() == 3
+    store.upsert(holdings_df(spark, [holding("X", days[2], "K", nav=5.0)]), onto=0)  # the write before is left behind
+    look()
+    assert seen[3] == [(3, 10.0), (4, 10.0), (5, 5.0)]
+
+
+def test_two_writers_cannot_publish_the_same_version(spark, folder):
+    store = HoldingsStore.create(spark, f"{folder}/h", holdings_df(spark, [holding("X", D1, "K")]))
+    other = HoldingsStore(spark, store.path)
+    row = holdings_df(spark, [holding("X", D1, "K", nav=2.0)])
+    with pytest.raises(Exception, match="exists"):
+        store.upsert(row, before_publish=lambda: other.upsert(row))
+    assert store.versions() == [0, 1]
+
+
+def test_last_column_value_comes_from_a_file_that_brings_it(spark):
+    files = [(1, 1, 0, "a.xlsx", 0, True, None), (2, 1, 1, "b.xlsx", 1, True, None)]
+    rows = [upload_row(1, 0, "X", D1, "K", nav=1.0, remark="kept"), upload_row(2, 0, "X", D1, "K", nav=2.0), upload_row(2, 1, "Y", D1, "K")]
+    _, _, incoming = staged_incoming(spark, files, rows)
+    lacking = incoming.withColumn("lacks", F.when(F.col("file_id") == 2, F.array(F.lit("remark"))))
+    got = {r.isin: (r.nav, r.remark, r.lacks) for r in last_wins(lacking).collect()}
+    assert got == {"X": (2.0, "kept", []), "Y": (10.0, None, ["remark"])}
 
 
-def test_failed_move_loses_nothing(spark, folder, monkeypatch):
-    store = HoldingsStore.create(spark, f"{folder}/h", holdings_df(spark, [holding("F1", D1, "A1"), holding("F2", D2, "A1")]))
-    new = holdings_df(spark, [holding("F1", D1, "A1", nav=7.5), holding("F2", D2, "A1", nav=8.5)])
-    moves = []
+@pytest.mark.parametrize("seed", [6, 7])
+def test_backfill_takes_the_newest_stored_value(spark, seed):
+    rnd = random.Random(seed)
+    stored = [holding(f"I{i}", dt.date(2022, 1, d), f"K{k}", kind=rnd.choice([None, " ", " p ", "q"]), cls=rnd.choice(["", "u", "v"]))
+              for i in range(3) for d in range(1, 5) for k in range(2)]
 
-    def failing(fs, source, target):
-        moves.append(source)
-        if len(moves) == 4:  # ledger, old and new folder of the first date, then the second date's old folder
-            raise OSError("made up for the test")
-        move(fs, source, target)
+    def newest(isin, column):
+        rows = [r for r in stored if r["isin"] == isin and (r[column] or "").strip()]
+        return min(((-r["report_date"].toordinal(), r["account_code"], r[column].strip()) for r in rows), default=(None,))[-1]
 
-    move = store_module._move
-    monkeypatch.setattr(store_module, "_move", failing)
-    with pytest.raises(OSError):
-        store.upsert(new, decided=spark.createDataFrame([(5, 2)], "file_id long, rows long"))
-    monkeypatch.undo()
-    assert store.recover() == 1
-    assert table(store) == [("F1", D1, "A1", 7.5, None, None), ("F2", D2, "A1", 8.5, None, None)]
-    assert [tuple(r) for r in store.ledger().collect()] == [(5, 2)]
+    incoming = [upload_row(1, i, f"I{i % 4}", D1, f"N{i}", kind=["", "own"][i % 2]) for i in range(8)]
+    _, _, rows = staged_incoming(spark, [(1, 1, 0, "a.xls", 0, True, None)], incoming)
+    got = {r.row_no: (r.target_kind, r.class_type) for r in backfill_from_stored(rows, holdings_df(spark, stored)).collect()}
+    assert got == {i: ("own" if i % 2 else newest(f"I{i % 4}", "target_kind"), newest(f"I{i % 4}", "class_type")) for i in range(8)}
+    assert {r.isin: r.target_kind for r in newest_classification(holdings_df(spark, stored)).collect()} == {f"I{i}": newest(f"I{i}", "target_kind") for i in range(3)}
 
 
 def test_last_wins_follows_upload_order(spark):
@@ -164,29 +165,6 @@ def test_staging_status_dates_and_errors(spark):
     assert eff[4] == (dt.date(2026, 8, 2), False)  # unselected files keep their date
 
 
-def test_backfill_from_stored_only(spark):
-    stored = holdings_df(spark, [holding("F1", D1, "A1", kind="舊種類", cls="唯一類型"),
-                                 holding("F1", D2, "A1", kind="新種類", cls="")])
-    files = [(1, 1, 0, "a.xlsx", 0, True, None)]
-    rows = [upload_row(1, 0, "F1", D3, "A001"), upload_row(1, 1, "F2", D3, "A001"),
-            upload_row(1, 2, "F1", D3, "A002", kind="工作簿種類", cls="工作簿類型")]
-    _, _, incoming = staged_incoming(spark, files, rows)
-    got = sorted((r.isin, r.account_code, r.target_kind, r.class_type, r.kind_filled, r.class_filled)
-                 for r in backfill_from_stored(incoming, stored).collect())
-    assert got == [("F1", "A001", "新種類", "唯一類型", True, True),
-                   ("F1", "A002", "工作簿種類", "工作簿類型", False, False),
-                   ("F2", "A001", None, None, False, False)]
-
-
-def test_newest_classification_ties_to_smallest_account(spark):
-    stored = holdings_df(spark, [holding("F1", D2, "B", kind="kb"), holding("F1", D2, "A", kind=" ka "),
-                                 holding("F1", D1, "A", kind="old", cls="c1"),
-                                 holding("F2", D1, "A", kind="  ")])
-    got = {r.isin: (r.target_kind, r.kind_date, r.class_type, r.class_date)
-           for r in newest_classification(stored).collect()}
-    assert got == {"F1": ("ka", D2, "c1", D1), "F2": (None, None, None, None)}
-
-
 def test_sequential_fill_sees_values_filled_by_earlier_files(spark, folder):
     d5, d7, d10 = dt.date(2025, 1, 5), dt.date(2025, 1, 7), dt.date(2025, 1, 10)
     store = HoldingsStore.create(spark, f"{folder}/h",

@@ -11,6 +11,7 @@ import os
 import pytest
 
 from builders import (files_df, holding, holdings_df, no_cells, upload_df, upload_row)
+from holdwise.operators.analytics import all_trends
 from holdwise.plans import staging, store, streams
 
 D1, D2, D3 = dt.date(2026, 3, 2), dt.date(2026, 3, 3), dt.date(2026, 3, 4)
@@ -80,6 +81,14 @@ def test_split_reports_landing_out_of_order_lose_nothing(spark, folder):
     assert table(streamed) == table(store.sequential_backfill(spark, root))
 
 
+def test_trends_follow_corrections_in_any_split(spark, folder):
+    rows = upload_rows()
+    root = write_root(spark, folder, [[3], [rows[1][1], 4, rows[2][0]], [5, 6, 7, rows[2][1]], [rows[1][0], rows[1][2]]])
+    want = all_trends(store.sequential_backfill(spark, root))
+    got = table(streams.stream_trends(spark, root))
+    assert got == table(want) and len(got) > 20
+
+
 def test_stream_status_ignores_order_and_repeats(spark, folder):
     rows = upload_rows()
     landings = [[rows[1][2], rows[1][1]], [2, rows[1][0], rows[1][1]], [3, 4, 5, 6, 7]]
@@ -137,7 +146,6 @@ def test_ingest_checkpoint_skips_applied_files(spark, whole_files_root):
     from holdwise.streaming.ingest import HoldingsIngest
     replay = HoldingsIngest(spark, first, read_table(spark, whole_files_root, "report_files"))
     replay.process_batch(spark.read.parquet(f"{whole_files_root}/upload_rows.parquet"), 99)
-    replay.apply_landed()
     assert table(first.read()) == before
     assert first.quarantined().count() == len({r.file_id for r in first.quarantined().collect()})
-    assert os.path.isdir(first.path.replace("file:", ""))
+    assert first.versions() == [0, 1]
