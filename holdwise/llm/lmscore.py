@@ -25,8 +25,8 @@ from holdwise.session import ship_package
 OWN_UNITS = 1000         # frequent words that the recurrent part tells apart
 BUCKETS = 256            # endings that stand for all other words
 FREQUENT = 200_000       # words whose counts are broadcast
-ROUNDS = 3               # times that the recurrent part reads all training texts
-RATE = 0.004
+ROUNDS = 3               # shares of the training texts after which the partitions' weights are averaged
+RATE = 0.03
 SCORED_BYTES = 8 << 20
 END = np.uint64(0x8000000000000001)
 
@@ -132,9 +132,9 @@ def look_up(v: Vocabulary, hashes: np.ndarray, buckets: np.ndarray) -> tuple[np.
 
 
 def fit(docs: DataFrame, v: Vocabulary) -> recurrent.RecurrentModel:
-    """Train the recurrent part on every text of ``docs``.
+    """Train the recurrent part on every text of ``docs``, once.
 
-    In each round, every partition trains on its own texts from the same
+    In each round, every partition trains on its own texts of one share from the same
     weights; the results are averaged by the units read, in a tree of tasks.
     """
     spark = docs.sparkSession
@@ -161,18 +161,19 @@ def fit(docs: DataFrame, v: Vocabulary) -> recurrent.RecurrentModel:
                 flat = np.concatenate([own.weight[name].ravel() for name in names]).astype(np.float32)
                 yield pa.record_batch([pa.array([read]), pa.array([flat.tobytes()], pa.binary())], ["read", "weights"])
 
-        parts = docs.select("text").mapInArrow(run, "read long, weights binary").rdd.map(
+        share = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k)
+        parts = share.select("text").mapInArrow(run, "read long, weights binary").rdd.map(
             lambda r: (r.read, np.frombuffer(r.weights, np.float32) * np.float64(r.read)))
         read, total = parts.treeAggregate((0, 0.0), _added, _added, depth=3)
         shared.unpersist()
         if not read:
-            break
+            continue
         at = 0
         for name in names:
             old = model.weight[name]
             model.weight[name] = (total[at:at + old.size] / read).astype(np.float32).reshape(old.shape)
             at += old.size
-        model.learned = read
+        model.learned += read
     return model
 
 

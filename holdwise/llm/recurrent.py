@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-HIDDEN = 32
+HIDDEN = 16
 WINDOW = 16
-LANES = 64
+LANES = 1024
 
 
 @dataclass
@@ -122,7 +122,10 @@ def _gradients(model: RecurrentModel, inputs: np.ndarray, targets: np.ndarray, h
         d_state = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
         g["state"] += before[t].T @ d_state
         d_h = (d_h * keep + d_state @ w["state"].T) * (inputs[t] != model.end)[:, None]
-    np.add.at(g["input"], inputs.ravel(), d_inputs.reshape(-1, 3 * k))
+    order = np.argsort(inputs.ravel(), kind="stable")
+    unit = inputs.ravel()[order]
+    first = np.flatnonzero(np.diff(unit, prepend=-1))
+    g["input"][unit[first]] = np.add.reduceat(d_inputs.reshape(-1, 3 * k)[order], first, axis=0)
     return loss, g, h
 
 
