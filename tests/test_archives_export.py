@@ -113,3 +113,13 @@ def test_latest_attempt_replaces_earlier_ones(spark):
                                   "file_id long, batch_id long, file_seq int, filename string")
     waiting = sorted((r.file_id, r.last_status) for r in AT.remaining_files(files, merged).collect())
     assert waiting == [(11, "failed"), (13, None)]
+
+
+def test_flagged_names_that_are_not_utf8_read_with_replacements(spark):
+    rows = [(1, "20240102.zip", 0, b"\xe5\xa0\xb1.xls", True), (1, "20240102.zip", 1, b"a\xff\xfeb.xls", True)]  # the second is made-up garbage
+    df = spark.createDataFrame([(a, None, n, e, raw, u, False, False, 1, None) for a, n, e, raw, u in rows],
+                               "archive_id long, message_name string, archive_name string, entry_no int, entry_name_raw binary, "
+                               "utf8_flag boolean, is_dir boolean, encrypted boolean, size_bytes long, open_error string")
+    names = {r.entry_no: r.name for r in AR.classify_entries(df).collect()}
+    assert names == {0: "報.xls", 1: "a\ufffd\ufffdb.xls"}
+    assert [r.error for r in AR.extract_members(df).collect()] == ["no matching report"]
