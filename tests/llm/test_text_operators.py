@@ -157,12 +157,12 @@ def test_quality_counts(docs):
 
 
 def test_token_totals_answer_every_limit(docs, nothing):
-    sizes = [r.n_tokens for r in lengths.encoded_lengths(docs, lengths.byte_tokenizer()).collect()]
-    for r in lengths.context_totals(lengths.encoded_lengths(docs, lengths.byte_tokenizer())).collect():
+    sizes = [r.n_tokens for r in lengths.encoded_lengths(docs, queries.byte_tokenizer()).collect()]
+    for r in lengths.context_totals(lengths.encoded_lengths(docs, queries.byte_tokenizer())).collect():
         assert r.tokens_within == sum(min(n, r.context_limit) for n in sizes)
         assert r.docs_reaching == sum(n >= r.context_limit for n in sizes)
         assert r.quantile == pytest.approx(sum(n <= r.context_limit for n in sizes) / len(sizes))
-    assert lengths.context_totals(lengths.encoded_lengths(nothing, lengths.byte_tokenizer())).count() == 0
+    assert lengths.context_totals(lengths.encoded_lengths(nothing, queries.byte_tokenizer())).count() == 0
 
 
 def test_edit_fingerprints(docs):
