@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdwise.schema import STORED_COLUMNS, STORED_SCHEMA
+from holdwise.schema import STORED_SCHEMA
 
 TABLES = ["holdings", "upload_rows", "sheet_cells", "report_files",
           "archive_entries", "process_attempts"]
@@ -20,18 +19,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """A holdings store written by this library (date-partitioned parquet).
-
-    Partition discovery yields ``report_date`` as the last column; the stored
-    column order is restored so that reads and unions line up by name.
-    """
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    known = [c for c in STORED_COLUMNS if c in df.columns]
-    extra = [c for c in df.columns if c not in STORED_COLUMNS]
-    return df.select(*known, *extra).withColumn("report_date", F.col("report_date").cast("date"))
-
-
 def empty_store(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STORED_SCHEMA)
 
