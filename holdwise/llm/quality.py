@@ -33,7 +33,7 @@ class Rule:
 RULES = (
     Rule("word_length", "word_chars / greatest(n_words, 1)", 3, 12),
     Rule("symbol_ratio", "n_symbols / greatest(n_words, 1)", high=0.1),
-    Rule("stop_words", "n_stop_words", low=2),
+    Rule("stop_words", "n_stop_words / greatest(n_words, 1)", low=0.05),
     Rule("duplicate_lines", "n_dup_lines / greatest(n_lines, 1)", high=0.5),
     Rule("bullet_lines", "n_bullet_lines / greatest(n_lines, 1)", high=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines / greatest(n_lines, 1)", high=0.3),
@@ -51,7 +51,8 @@ def counts(docs: DataFrame) -> DataFrame:
     """doc_id and the counts that rules refer to, of every row.
 
     Null text has no words. A word belongs to a repeated window if some
-    three-word window that contains it occurs again in the text. Windows are
+    three-word window that contains it occurs again in the text. Stop words count
+    in any case, each time they occur. Windows are
     compared by 64-bit hashes; sorting them keeps long texts from quadratic work.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -60,14 +61,14 @@ def counts(docs: DataFrame) -> DataFrame:
     words, lines = F.col("words"), F.col("lines")
     hashes = F.when(F.size(words) >= 3, F.transform(
         F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))))
-    stop = F.array(*[F.lit(w) for w in sorted({w for ws in STOP_WORDS.values() for w in ws})])
+    stop = sorted({w for ws in STOP_WORDS.values() for w in ws})
     counted = read.select(
         "doc_id", hashes.alias("hashes"), F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_intersect(words, stop)).alias("n_stop_words"),
+        F.size(F.filter(words, lambda w: F.lower(w).isin(stop))).alias("n_stop_words"),
         F.size(F.filter(lines, lambda line: F.ltrim(line).rlike("^[-*•]"))).alias("n_bullet_lines"),
         F.size(F.filter(lines, lambda line: F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…"))).alias("n_ellipsis_lines"))
     found = F.size(F.array_distinct("hashes")) < F.size("hashes")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,31 +32,48 @@ RECORDS_PER_FILE = 1000
 _IDS = uuid.UUID("5ff1e8bc-6b8c-4d2e-9a57-3d0d6f0a7c11")
 
 RECORD_SCHEMA = ("archive string, offset long, record_key long, record_id string, url string, ip string, date string, "
-                 "type string, payload_bytes long, payload_sha1 string, http binary, payload binary")
+                 "type string, payload_bytes long, payload_sha1 string, http binary, payload binary, error string")
+
+
+def record_line(line: bytes, fields: list[str]) -> dict[str, bytes] | None:
+    """Values of a record line by field, spaces in a URL staying in the URL; None if date or length are missing."""
+    values = dict(zip(fields, line.rsplit(b" ", len(fields) - 1)))
+    good = len(values) == len(fields) and all(values[name].isdigit() and len(values[name]) < 19 for name in ("date", "length"))
+    return values if good else None
 
 
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(offset, fields, block) of every record but the opening one.
 
-    A line with too few or too many fields is read from its end, where the
-    length stands; spaces in a URL stay in the URL.
+    What can't be read has ``error`` as its only field: a garbled line with all
+    that follows up to the next record line; a block that the end of the
+    archive cuts short; an opening record that names an unknown version, with the rest of the archive.
     """
-    fields, at = ARC_FIELDS[b"1"], 0
+    fields, at, lost = ARC_FIELDS[b"1"], 0, False
     while at < len(content):
         end = content.find(b"\n", at)
-        if end < 0:
-            return
+        end = len(content) if end < 0 else end
         line = content[at:end].rstrip(b"\r")
-        if not line:
+        opening = line.startswith(b"filedesc:") and line.rsplit(b" ", 1)[-1].isdigit()
+        values = {"length": line.rsplit(b" ", 1)[-1]} if opening else record_line(line, fields)
+        if values is None:
+            if line and not lost:
+                yield at, {"error": "garbled record line"}, b""
+                lost = True
             at = end + 1
             continue
-        size = int(line.rsplit(b" ", 1)[1])
+        size, lost = int(values["length"]), False
         block = content[end + 1:end + 1 + size]
-        if line.startswith(b"filedesc:"):
-            fields = ARC_FIELDS[block.split(b" ", 1)[0]]
+        if len(block) < size:
+            yield at, {"error": "cut short"}, b""
+            return
+        if not opening:
+            yield at, {name: value.decode("utf-8", "replace") for name, value in values.items()}, block
+        elif (version := block.split(b" ", 1)[0]) in ARC_FIELDS:
+            fields = ARC_FIELDS[version]
         else:
-            values = line.rsplit(b" ", len(fields) - 1)
-            yield at, dict(zip(fields, (v.decode("utf-8", "replace") for v in values))), block
+            yield at, {"error": "unknown version"}, b""
+            return
         at = end + 1 + size
 
 
@@ -81,12 +99,19 @@ def http_header(http: bytes, name: str) -> str | None:
     return None
 
 
+def record_number(http: bytes, name: str) -> int | None:
+    """The number in an HTTP header; null if it is missing or no number of 64 bits."""
+    value = http_header(http, name)
+    return int(value) if value and re.fullmatch("-?[0-9]{1,18}", value) else None
+
+
 def read_arc(archives: DataFrame, key_header: str) -> DataFrame:
     """One row per record of ARC archives given as (name, content); null contents have no records.
 
     ``key_header`` names the HTTP header that carries a record's own number.
     Types: ``response`` for HTTP responses, else ``resource``. The record id
-    follows from archive name and offset, so reruns agree.
+    follows from archive name and offset, so reruns agree. What can't be read
+    gives a row with ``archive``, ``offset`` and ``error`` alone.
     """
     ship_package(archives.sparkSession)
 
@@ -96,12 +121,14 @@ def read_arc(archives: DataFrame, key_header: str) -> DataFrame:
             for name, content in zip(batch.column("name").to_pylist(), batch.column("content")):
                 rows = []
                 for offset, fields, block in arc_records(content.as_py() or b""):
+                    if "error" in fields:
+                        rows.append((name, offset, *[None] * 10, fields["error"]))
+                        continue
                     http, payload = split_http(block)
-                    key = http_header(http, key_header)
-                    rows.append((name, offset, int(key) if key else None, str(uuid.uuid5(_IDS, f"{name}:{offset}")), fields["url"],
+                    rows.append((name, offset, record_number(http, key_header), str(uuid.uuid5(_IDS, f"{name}:{offset}")), fields["url"],
                                  fields["ip"], iso_date(fields["date"]), "response" if http else "resource", len(payload),
-                                 hashlib.sha1(payload).hexdigest(), http, payload))
-                kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 5, pa.int64(), pa.string(), pa.binary(), pa.binary()]
+                                 hashlib.sha1(payload).hexdigest(), http, payload, None))
+                kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 5, pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.string()]
                 columns = zip(*rows) if rows else [[]] * len(names)
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
@@ -186,8 +213,8 @@ def read_warc(spark: SparkSession, path: str, key_header: str) -> DataFrame:
                 rows = []
                 for fields, block in warc_records(zlib.decompress(content.as_py(), 47)):
                     http, payload = split_http(block)
-                    key, again = http_header(http, key_header), fields["warc-type"] == "revisit"
-                    rows.append((int(key) if key else None, fields["warc-record-id"][10:-1], fields["warc-type"],
+                    again = fields["warc-type"] == "revisit"
+                    rows.append((record_number(http, key_header), fields["warc-record-id"][10:-1], fields["warc-type"],
                                  fields["warc-refers-to"][10:-1] if again else None, None if again else len(payload),
                                  None if again else hashlib.sha1(payload).hexdigest()))
                 kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string()]
@@ -203,16 +230,19 @@ def convert(archives: DataFrame, key_header: str, path: str | None = None) -> Da
 
     Returns per record: record_key, payload_bytes, payload_sha1, type and
     refers_to (the record_key of the response that a revisit refers to). The
-    length and digest of a revisit are those of that response. Without a
+    length and digest of a revisit are those of that response. What can't be read
+    of an archive gives a row of type ``unreadable`` and nulls. Without a
     ``path`` the files go to a new folder below the shared checkpoint folder.
     """
     spark = archives.sparkSession
     path = path or scratch_dir(spark, "warc")
-    write_warc(with_revisits(written(read_arc(archives, key_header), "arc-records")), path)
+    records = written(read_arc(archives, key_header), "arc-records")
+    write_warc(with_revisits(records.where("error is null").drop("error")), path)
     found = read_warc(spark, path, key_header)
     told = found.where("type <> 'revisit'").select(
         F.col("record_id").alias("told_id"), F.col("record_key").alias("told_key"),
         F.col("payload_bytes").alias("told_bytes"), F.col("payload_sha1").alias("told_sha1"))
-    return (found.join(told, F.col("refers_to") == F.col("told_id"), "left")
-            .select("record_key", F.coalesce("payload_bytes", "told_bytes").alias("payload_bytes"),
-                    F.coalesce("payload_sha1", "told_sha1").alias("payload_sha1"), "type", F.col("told_key").alias("refers_to")))
+    converted = (found.join(told, F.col("refers_to") == F.col("told_id"), "left")
+                 .select("record_key", F.coalesce("payload_bytes", "told_bytes").alias("payload_bytes"),
+                         F.coalesce("payload_sha1", "told_sha1").alias("payload_sha1"), "type", F.col("told_key").alias("refers_to")))
+    return converted.unionByName(records.where("error is not null").select(F.lit("unreadable").alias("type")), allowMissingColumns=True)

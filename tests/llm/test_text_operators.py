@@ -156,6 +156,24 @@ def test_quality_counts(docs):
     assert found[1].n_words == 120 and not found[1].base_failed
 
 
+def test_quality_counts_equal_plain_ones(spark, nothing):
+    """Repeated words and lines, and stop words in any case, against plain counts on made-up lines."""
+    rng = np.random.default_rng(5)
+    lines = ["The cat AND the dog", "of it", "", "  ", "a b c a b c", "x *y* | z", "und der Rest", "the cat and"]
+    texts = {i: "\n".join(rng.choice(lines, rng.integers(0, 12))) for i in range(40)}
+    stop = {w for ws in quality.STOP_WORDS.values() for w in ws}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found, counted = by_id(quality.judge(frame, min_words=1)), by_id(quality.counts(frame))
+    for i, text in texts.items():
+        words, filled = text.split(), [line for line in text.split("\n") if line.split()]
+        windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+        repeated = {k + d for k, w in enumerate(windows) if windows.count(w) > 1 for d in range(3)}
+        assert (found[i].n_words, found[i].n_repeat_words, found[i].n_dup_lines) == (len(words), len(repeated), len(filled) - len(set(filled)))
+        assert counted[i].n_stop_words == sum(w.lower() in stop for w in words)
+        assert found[i].stop_words_ok == (sum(w.lower() in stop for w in words) >= 0.05 * max(len(words), 1))
+    assert quality.judge(nothing).count() == 0
+
+
 def test_token_totals_answer_every_limit(docs, nothing):
     sizes = [r.n_tokens for r in lengths.encoded_lengths(docs, queries.byte_tokenizer()).collect()]
     for r in lengths.context_totals(lengths.encoded_lengths(docs, queries.byte_tokenizer())).collect():
@@ -242,3 +260,22 @@ def test_archives_of_both_versions(spark):
     big, small = (len(page), hashlib.sha1(page).hexdigest()), (5, hashlib.sha1(b"small").hexdigest())
     assert found == {1: ("revisit", 4, *big), 3: ("revisit", 4, *big), 4: ("response", None, *big), 9: ("response", None, *small), 10: ("response", None, *small)}
     assert {(r.url, r.date) for r in webarchive.read_arc(archives, "X-Key").where("archive = 'one'").collect()} == {("http://a.example/x y", "1997-03-01T00:00:00Z")}
+
+
+def test_unreadable_parts_of_archives_are_listed(spark):
+    """Archives are damaged on purpose: a garbled line, a cut block, an unknown version."""
+    opening = b"filedesc://a 0.0.0.0 2001 text/plain 9\n%b 0 Test\n\n"
+    block = b"HTTP/1.0 200 OK\r\nX-Key: %b\r\n\r\nhello"
+
+    def record(key: bytes) -> bytes:
+        return b"http://a.example/ 192.0.2.9 1997 text/html %d\n%b\n" % (len(block % key), block % key)
+
+    one = opening % b"1"
+    rows = [("garbled", one + record(b"1") + b"http://b.example/ no length\nsome text\n" + record(b"2")), ("cut", one + record(b"3") + record(b"4")[:-9]),
+            ("version", opening % b"7" + record(b"5")), ("number", one + record(b"none")), ("noise", b"\xff\x00 12")]
+    archives = spark.createDataFrame(rows, "name string, content binary")
+    read = webarchive.read_arc(archives, "X-Key")
+    assert {(r.archive, r.error) for r in read.where("error is not null").collect()} == {
+        ("garbled", "garbled record line"), ("cut", "cut short"), ("version", "unknown version"), ("noise", "garbled record line")}
+    found = sorted(((r.record_key, r.type) for r in webarchive.convert(archives, "X-Key").collect()), key=str)
+    assert found == [(1, "response"), (2, "response"), (3, "response"), (None, "response"), *[(None, "unreadable")] * 4]
