@@ -8,16 +8,21 @@ next one's ``docs``. All but the last keep the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdwise.llm import bpe, mixing, passages, queries, simhash, toxicity
 from holdwise.llm.tables import documents, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity model rejects."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, sf_dir))
-    toxic = scored.where("predicted = 1 and doc_id is not null").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """Leave out documents that the toxicity model rejects.
+
+    The text alone decides, so rows that lack or repeat an id are judged by their own text.
+    """
+    text = F.sha2(F.coalesce("text", F.lit("")), 256)
+    scored = toxicity.score(docs.select(text.alias("doc_id"), "text"), queries.toxicity_model(spark, sf_dir))
+    toxic = scored.where("predicted = 1").select(F.col("doc_id").alias("digest")).distinct()
+    return docs.join(toxic, text == F.col("digest"), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
