@@ -41,7 +41,7 @@ def _read_reports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     books = uploaded.unionByName(archive_workbooks(spark, root)).withColumn("file_id", F.concat_ws("/", *WORKBOOK))
     # Unpacking and decrypting is the dear part, so each workbook is read once, into its cells.
     cells = read_workbooks(books.where("error is null")).checkpoint(eager=True)
-    good = cells.where("error is null").drop("error").repartition(*SH.SHEET)
+    good = cells.where("error is null").drop("error")
     info = SH.sheet_info(good).checkpoint(eager=True)
     parsed = SH.parse_sheets(good, info).checkpoint(eager=True)
     status = SH.workbook_status(info, parsed)
