@@ -21,7 +21,12 @@ from holdwise.streaming.status import start_status, status_view
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, root: str, label: str = "ingest", derived=None):
-    """Ingest ``stream`` into a store imported from ``root``'s holdings; returns the store."""
+    """Ingest ``stream`` into a store imported from ``root``'s holdings; returns the store.
+
+    Every micro-batch applies its reports, and later ones again, to all dates they touch. A
+    stream that takes all files landed so far at once therefore does that work
+    once, while a limit on files per micro-batch repeats it for each.
+    """
     checkpoint_root(spark)
     store = import_holdings(spark, root, label, derived)
     ingest = HoldingsIngest(spark, store, read_table(spark, root, "report_files"),
@@ -32,7 +37,7 @@ def run_ingest(spark: SparkSession, stream: DataFrame, root: str, label: str = "
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows ingested as a stream: validated, backfilled and upserted in upload order."""
-    store = run_ingest(spark, read_table_stream(spark, root, "upload_rows", maxFilesPerTrigger=1), root)
+    store = run_ingest(spark, read_table_stream(spark, root, "upload_rows"), root)
     return store.read().select(*STORED_COLUMNS)
 
 

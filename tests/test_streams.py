@@ -81,6 +81,25 @@ def test_split_reports_landing_out_of_order_lose_nothing(spark, folder):
     assert table(streamed) == table(store.sequential_backfill(spark, root))
 
 
+def test_files_that_have_landed_are_applied_together(spark, folder, monkeypatch):
+    seen = []
+
+    class Counted(streams.HoldingsIngest):
+        def process_batch(self, batch, epoch_id):
+            seen.append(epoch_id)
+            super().process_batch(batch, epoch_id)
+
+    monkeypatch.setattr(streams, "HoldingsIngest", Counted)
+    root = write_root(spark, folder, [[5, 6, 7], [3, 4], [1, 2]])
+    want = table(store.sequential_backfill(spark, root))
+    assert table(streams.stream_ingest(spark, root)) == want and seen == [0]
+    one_by_one = streams.read_table_stream(spark, root, "upload_rows", maxFilesPerTrigger=1)
+    trends = {"trends": all_trends}
+    after = streams.run_ingest(spark, one_by_one, root, "single", trends)
+    assert table(after.read()) == want and seen == [0, 0, 1, 2]
+    assert table(after.read_derived("trends").select("mode", "selection", "metric", "report_date", "value")) == table(all_trends(after.read()))
+
+
 def test_trends_follow_corrections_in_any_split(spark, folder):
     rows = upload_rows()
     root = write_root(spark, folder, [[3], [rows[1][1], 4, rows[2][0]], [5, 6, 7, rows[2][1]], [rows[1][0], rows[1][2]]])
