@@ -46,8 +46,7 @@ def stream_trends(spark: SparkSession, root: str) -> DataFrame:
 
     The series of a date are written with its rows, in the same version of the table.
     """
-    stream = read_table_stream(spark, root, "upload_rows", maxFilesPerTrigger=1)
-    store = run_ingest(spark, stream, root, "trends", {"trends": all_trends})
+    store = run_ingest(spark, read_table_stream(spark, root, "upload_rows"), root, "trends", {"trends": all_trends})
     return store.read_derived("trends").select("mode", "selection", "metric", "report_date", "value")
 
 
