@@ -20,6 +20,7 @@ from holdwise.llm.tables import written
 from holdwise.session import ship_package
 
 BLOCK_CHARS = 1 << 20
+BLOCKS_AT_ONCE = 8   # what a reader of the blocks holds in memory
 _PIECES: dict[int, tuple] = {}
 
 
@@ -170,7 +171,7 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_model: str) ->
     Texts are encoded once, in blocks. Only the pairs of a block, each once, go out to be counted,
     and their counts come back to the block, so no task needs the counts of the whole corpus.
     """
-    blocks = written(aligned_blocks(docs, byte_tokenizer, piece_model), "aligned")
+    blocks = written(aligned_blocks(docs, byte_tokenizer, piece_model), "aligned", BLOCKS_AT_ONCE)
     with open(piece_model, "rb") as f:
         counts = pair_counts(blocks, len(piece_encoder(f.read())[1]))
     placed = blocks.select("block", F.posexplode("pairs").alias("at", "pair")).join(counts, "pair")

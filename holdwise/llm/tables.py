@@ -13,14 +13,16 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, group_rows: int | None = None) -> DataFrame:
     """``df`` written as parquet below the shared checkpoint folder and read back.
 
     Cuts the lineage: later steps, and retries after a lost executor, read the
-    files instead of running the plan again.
+    files instead of running the plan again. Readers hold up to a row group in
+    memory at once; for tables with large rows ``group_rows`` limits its rows.
     """
     path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    limits = {"parquet.block.row.count.limit": str(group_rows)} if group_rows else {}
+    df.write.options(**limits).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

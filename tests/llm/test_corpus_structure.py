@@ -130,3 +130,13 @@ def test_lengths_of_texts_with_very_long_white_space(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.n_tokens for r in lengths.encoded_lengths(docs, queries.byte_tokenizer()).collect()}
     assert got == {i: len(plain.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
+def test_written_tables_limit_the_rows_that_are_read_at_once(spark):
+    from pyarrow.parquet import ParquetFile
+
+    from holdwise.llm.tables import written
+    kept = written(spark.range(50).coalesce(1), "groups", 8)
+    path, = kept.inputFiles()
+    found = ParquetFile(path.removeprefix("file://")).metadata
+    assert [found.row_group(i).num_rows for i in range(found.num_row_groups)] == [8] * 6 + [2] and kept.count() == 50
