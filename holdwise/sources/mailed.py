@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdwise.operators.archives import DATE_MEMBER, DC_MEMBER, LABEL_SEPARATOR, NO_MATCH_ERROR, archive_family, decode_legacy
-from holdwise.session import ship_package
+from holdwise.session import ship_package, size_batches
 from holdwise.sources.compound import compound_streams
 from holdwise.sources.workbooks import DAMAGE, UNREADABLE
 
@@ -50,6 +50,7 @@ def report_members(archive: bytes | None, family: str, password: bytes | None) -
 def _opened(files: DataFrame, keys: list[str], number: str, unpack: Callable[..., list[Item]], given: list[str]) -> DataFrame:
     """Rows of ``files`` replaced by what ``unpack`` finds in them; a damaged one gives number -1 and its error."""
     ship_package(files.sparkSession)
+    size_batches(files.sparkSession)
     kept = [*keys, "name"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import io
 import struct
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,10 @@ def test_given_files_are_read_or_listed(spark, root):
     rows = reports.read_report_files(spark, root).groupBy(*reports.WORKBOOK).agg(F.count("*").alias("n"), F.countDistinct("report_date").alias("dates"))
     good = {tuple(r) for r in status.where("error is null").select(*reports.WORKBOOK, "n_rows").collect()}
     assert good == {tuple(r)[:5] for r in rows.where("dates = 1").collect()}
+
+
+def test_files_reach_python_a_few_megabytes_at_a_time(spark):
+    files = spark.range(0, 40, 1, 1).selectExpr("id as file_id", "cast(repeat('x', 1000000) as binary) as content")
+    read_workbooks(files)
+    sizes = files.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.nbytes])], ["size"]) for b in batches), "size long")
+    assert max(r.size for r in sizes.collect()) < 8_000_000
