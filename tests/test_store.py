@@ -1,17 +1,19 @@
 """Keyed upsert, last-wins, classification backfill and the date-partitioned store."""
 
+import contextlib
 import datetime as dt
+import io
 import random
 
 import pytest
 
 from pyspark.sql import functions as F
 
-from builders import files_df, holding, holdings_df, no_cells, upload_df, upload_row
+from builders import BASE_TIME, files_df, holding, holdings_df, no_cells, upload_df, upload_row
 from holdwise.operators import staging as S
 from holdwise.operators.backfill import (backfill_from_stored, newest_classification,
                                          sequential_fill)
-from holdwise.operators.merge import last_wins
+from holdwise.operators.merge import last_wins, merge_by_key
 from holdwise.plans.store import apply_files, rekey
 from holdwise.schema import STORED_COLUMNS
 from holdwise.sources.store import HoldingsStore
@@ -281,3 +283,32 @@ def test_held_files_are_listed_unless_they_failed(spark):
     plan = spark.createDataFrame([(1, "write"), (2, "hold"), (3, "hold")], "file_id long, action string")
     got = sorted((r.file_id, r.status, r.imported_rows) for r in held_or_done(results, plan).collect())
     assert got == [(1, "completed", 4), (2, "held", 0), (3, "failed", 0)]
+
+
+def plan_of(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_merge_moves_stored_rows_once(spark, parts):
+    day = dt.date(2026, 1, 5)
+    stored = holdings_df(spark, [holding(f"I{i}", day, "A", nav=1.0, remark="kept") for i in range(6)] + [
+        holding("I9", None, "A", nav=1.0)])
+    latest = holdings_df(spark, [holding(i, day, "A", nav=2.0) for i in ("I1", "I7")]).drop("remark")
+    merged = merge_by_key(stored, latest, parts=parts)
+    assert plan_of(merged).count("Exchange ") == 1
+    assert sorted((r.isin, r.nav, r.remark) for r in merged.collect()) == [
+        ("I0", 1.0, "kept"), ("I1", 2.0, "kept"), *[(f"I{i}", 1.0, "kept") for i in range(2, 6)], ("I7", 2.0, None), ("I9", 1.0, None)]
+
+
+def test_sequential_fill_reads_the_stored_table_once(spark, folder):
+    day = dt.date(2026, 1, 5)
+    holdings_df(spark, [holding("I1", day, "A", kind="fund")]).write.parquet(f"{folder}/stored")
+    incoming = upload_df(spark, [upload_row(1, 0, "I1", day, "B")]).withColumns({
+        "uploaded_at": F.lit(BASE_TIME), "file_seq": F.lit(0)})
+    filled = sequential_fill(incoming, spark.read.parquet(f"{folder}/stored"))
+    assert plan_of(filled).count("FileScan parquet") == 1
+    assert [(r.target_kind, r.class_type) for r in filled.collect()] == [("fund", None)]
