@@ -96,7 +96,7 @@ class HoldingsIngest:
         landed = self._landed(files.select("file_id"), schema).checkpoint(eager=True)
         rows = S.file_rows(landed).checkpoint(eager=True)
         staged = S.stage_files(files, rows, self.sheet_cells).checkpoint(eager=True)
-        keys = S.validate_keys(staged, rows)
+        keys = S.validate_keys(staged, rows).checkpoint(eager=True)
         from holdwise.plans.store import apply_files
         apply_files(self.store, S.incoming_rows(staged, rows, keys), onto=base.number,
                     before_publish=lambda: self.on_step("staged"), label=list(files.agg(F.max("_place")).first()[0]),
