@@ -140,3 +140,12 @@ def test_written_tables_limit_the_rows_that_are_read_at_once(spark):
     path, = kept.inputFiles()
     found = ParquetFile(path.removeprefix("file://")).metadata
     assert [found.row_group(i).num_rows for i in range(found.num_row_groups)] == [8] * 6 + [2] and kept.count() == 50
+
+
+def test_repeated_passages_take_texts_a_few_megabytes_at_a_time(spark):
+    from holdwise.llm.passages import repeated_passages
+    from holdwise.session import BATCH_BYTES
+    spark.conf.unset(BATCH_BYTES)
+    docs = spark.range(0, 40, 1, 1).selectExpr("id as doc_id", "repeat('x', 1000000) as text")
+    assert repeated_passages(docs).count() == 0
+    assert int(spark.conf.get(BATCH_BYTES)) < 8_000_000
