@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from holdwise.session import ship_package
 
 CHUNK_WORDS = 32     # mean distance of cuts, a power of two
 WINDOW_BYTES = 6     # what the rolling hash covers
-KEPT_WORDS = 100_000
+KEPT_WORDS = 200_000  # and as many older ones
 KEPT_CHUNKS = 5_000
 BORDER = "~"         # a word of its own between others that are encoded in one go
 WORDS_AT_ONCE = 500
@@ -45,8 +46,9 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 class ReusingEncoder:
     """Encodes texts as the tokenizer does, from results kept for chunks and words.
 
-    Both stores are bounded: a full store is emptied and fills again with what
-    is then in use.
+    Both stores are bounded. A full store of chunks is emptied. A full store of
+    words becomes the older one, from which words still in use return to the
+    new store, so only those that were not seen for long are encoded again.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -55,18 +57,15 @@ class ReusingEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[bytes, tuple[bytes, str]] = {}
-        self.chunks: dict[bytes, tuple[bytes, str]] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.chunks: dict[bytes, bytes] = {}
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.token = [self.tokenizer.id_to_token(i) for i in range(size)]
+        self.token = pa.array([self.tokenizer.id_to_token(i) for i in range(size)], pa.string())
         self.border, = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
-        self.between = self.token.copy()
-        self.between[self.border] = "\n"
 
     def learn(self, missing: list[bytes]) -> None:
         """Encode new words: many in one text, told apart by the border; those that hold the border by themselves."""
-        if len(self.words) + len(missing) > KEPT_WORDS:
-            self.words.clear()
         mark = BORDER.encode()
         plain = [w for w in missing if mark not in w]
         groups = [plain[at:at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
@@ -76,36 +75,37 @@ class ReusingEncoder:
             ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
             raw = np.array(ids, np.int32)
             if len(group) == 1:
-                self.words[group[0]] = (raw.tobytes(), " ".join([self.token[i] for i in ids]))
+                self.words[group[0]] = raw.tobytes()
                 continue
             at = np.flatnonzero(raw == self.border) * 4
             raw = raw.tobytes()
-            named = " ".join([self.between[i] for i in ids]).split("\n")
-            for word, begin, end, tokens in zip(group, [0, *(at + 4).tolist()], [*at.tolist(), len(raw)], named, strict=True):
-                self.words[word] = (raw[begin:end], tokens.strip(" "))
+            for word, begin, end in zip(group, [0, *(at + 4).tolist()], [*at.tolist(), len(raw)], strict=True):
+                self.words[word] = raw[begin:end]
 
-    def encode(self, texts: list[list[bytes]]) -> list[tuple[bytes, str]]:
-        """(ids as 32-bit numbers, decoded text) of texts given as chunks."""
+    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The ids, as 32-bit numbers, of texts given as chunks."""
         new = list({c for chunks in texts for c in chunks if c not in self.chunks})
         split = [c.split() if b"\x0b" not in c and b"\x0c" not in c else c.split(b" ") for c in new]
         missing = {w for words in split for w in words if w not in self.words}
         if missing:
             if len(self.words) + len(missing) > KEPT_WORDS:
+                self.older, self.words = self.words, {}
                 missing = {w for words in split for w in words}
-            self.learn(list(missing))
-        known, fresh = self.words, {}
-        for chunk, words in zip(new, split):
-            parts = [known[w] for w in words]
-            fresh[chunk] = (b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[0]]))
-        result = []
-        for chunks in texts:
-            parts = [fresh.get(c) or self.chunks[c] for c in chunks]
-            result.append((b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[0]])))
+            again = missing & self.older.keys()
+            self.words.update({w: self.older[w] for w in again})
+            self.learn(list(missing - again))
+        known = self.words.__getitem__
+        fresh = {chunk: b"".join(map(known, words)) for chunk, words in zip(new, split)}
+        result = [b"".join([fresh[c] if c in fresh else self.chunks[c] for c in chunks]) for chunks in texts]
         if len(self.chunks) + len(fresh) > KEPT_CHUNKS:
             self.chunks.clear()
         self.chunks.update(list(fresh.items())[:KEPT_CHUNKS])
         return result
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids: its tokens with a space between."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.token.take(ids.values)), " ")
+
 
 _ENCODERS: dict[int, ReusingEncoder] = {}
 
@@ -145,10 +145,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     cuts = stops.tolist()
                     texts.append([raw[a:b] for a, b in zip([begin, *cuts], cuts)])
                 found = own.encode(texts)
-                borders = np.cumsum([0, *(len(ids) // 4 for ids, _ in found)]).astype(np.int32)
-                ids = pa.array(np.frombuffer(b"".join([ids for ids, _ in found]), np.int32))
-                yield pa.record_batch([batch.column("doc_id")[low:high], pa.ListArray.from_arrays(pa.array(borders), ids),
-                                       pa.array([text for _, text in found], pa.string())], ["doc_id", "ids", "decoded"])
+                borders = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(borders), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                yield pa.record_batch([batch.column("doc_id")[low:high], ids, own.decode(ids)], ["doc_id", "ids", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded string")

@@ -121,6 +121,21 @@ def test_compact_windows_hold_every_passage_once():
     assert owners == want
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    """Also when the store fills up with words that come only once."""
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 50)
+    with open(queries.word_end_tokenizer(), encoding="utf-8") as f:
+        own = bpe.ReusingEncoder(f.read())
+    learned, learn = [], own.learn
+    monkeypatch.setattr(own, "learn", lambda missing: (learned.extend(missing), learn(missing)))
+    for k in range(40):
+        text = f"often used {prose(k, 10)} once{k}"
+        ids, = own.encode([[text.encode()]])
+        assert np.frombuffer(ids, np.int32).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(own.words) <= 50 and len(own.older) <= 50
+    assert learned.count(b"often") == learned.count(b"used") == 1
+
+
 def test_encoding_equals_the_tokenizer(docs, nothing):
     from tokenizers import Tokenizer
     path = queries.word_end_tokenizer()
