@@ -92,6 +92,19 @@ def test_a_passage_meets_a_document_that_holds_all_of_it(spark):
     assert found == {(4 * k + 3, 4 * k + 2) for k in range(40)}
 
 
+def test_an_edited_passage_meets_a_later_document_that_holds_all_of_it(spark):
+    """One word differs, and earlier documents hold pieces that are too short by themselves."""
+    rows = []
+    for k in range(40):
+        words = prose(7000 + k, 60).split()
+        at = 15 + k % 30
+        pieces = [words[:40], words[20:], words, [*words[:at], "changed", *words[at + 1:]]]
+        rows += [(4 * k + i, " ".join([prose(50000 + 8 * k + i, 30), *piece, prose(60000 + 8 * k + i, 30)])) for i, piece in enumerate(pieces)]
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(4 * k + 3, 4 * k + 2) for k in range(40)}
+    assert passages.common_run(50, 0.8) == 20
+
+
 def test_passages_with_a_word_more_or_less(spark):
     """Wherever the word is, also where one side of it has only five words."""
     rows, cases = [], [(size, at, insert) for size in (52, 58) for at in range(5, size - 5, 3) for insert in (True, False)]
