@@ -1,8 +1,11 @@
 """Trends, distributions, selectors and control resolution on small made-up holdings."""
 
 import datetime as dt
+import re
+from collections import Counter, defaultdict
 
 from holdwise.operators import analytics as A
+from holdwise.schema import METRICS, MODE_COLUMNS
 
 D1, D2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
 SCHEMA = ("report_date date, account_name string, target_name string, units double, "
@@ -98,3 +101,25 @@ def test_page_positions(spark):
     assert [r.pos for r in page] == list(range(21, 41))
     assert page[0].v == 25
     assert A.page(df, [F.desc("v")], 3, 20).count() == 5
+
+
+def test_all_trends_match_a_count_by_hand(spark):
+    rows = [(D1, "A", "T", 1.0, 2.0, None, 5.0, 7), (D1, "B", "T", 2.0, None, None, 5.0, 8), (D1, "C", "T", None, 4.0, None, 4.0, 8),
+            (D1, "A", "T", 1.0, 2.0, None, 4.0, None), (D2, "A", "T", None, None, None, None, None), (D2, None, "U", 3.0, 1.0, 9.0, 0.5, 2),
+            (D2, "A", None, 4.0, 1.0, 9.0, 0.5, 2), (None, "A", "", 4.0, 1.0, 9.0, 0.5, 2)]
+    df = frame(spark, rows)
+    values = defaultdict(list)
+    for r in df.collect():
+        for mode, metrics in METRICS.items():
+            for metric in metrics:
+                if r[MODE_COLUMNS[mode][0]] is not None and r[metric] is not None:
+                    values[mode, r[MODE_COLUMNS[mode][0]], metric, r.report_date].append(float(r[metric]))
+    want = {k: sum(v) if METRICS[k[0]][k[2]] == "sum" else min(v, key=lambda x: (-Counter(v)[x], x)) for k, v in values.items()}
+    got = A.all_trends(df).collect()
+    assert {(r.mode, r.selection, r.metric, r.report_date): r.value for r in got} == want and len(got) == len(want)
+
+
+def test_all_trends_are_combined_before_rows_move(spark):
+    plan = A.all_trends(frame(spark, [(D1, "A", "T", 1.0, 1.0, 1.0, 1.0, 1)]))._jdf.queryExecution().executedPlan().toString()
+    moves = re.findall(r"Exchange (.*)", plan)
+    assert moves and not any("metric" in m for m in moves)
