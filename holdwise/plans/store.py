Price conflicts number observations once and place counterparts once

Symptom: confirm_held_files looks for price conflicts twice, and each time moved the same observations and account lists again and again.
Evidence: Event log of a run over the large input (0.1 GB): the two conflict searches wrote 193 MB of the query's 816 MB of shuffle. Observations were built three times in each, and grouped counterparts moved a second time to meet them.
Fix: Observations are written to a checkpoint once. Counterparts are placed by batch, instrument and date, which serves both the grouping and the join after it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2262 -> 1952 s, shuffle 9.15 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 12826 -> 10775 s, shuffle 86.44 -> 59.82 GB, spill 13.91 -> 2.30 GB, read 12.96 -> 12.96 GB, longest task 76 -> 78 s, peak JVM execution memory of a task 703 -> 703 MB; with hot keys, at 1 GB of input CPU 2220 -> 2142 s, shuffle 8.89 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -89,7 +89,8 @@ def first_pass(up: Upload, store: HoldingsStore, stored: DataFrame) -> DataFrame
     rejected files with their error, and the fingerprint of each batch's conflicts, by which
     a later confirmation knows what was reviewed.
     """
-    conflicts = C.nav_conflicts(stored, up.observations()).checkpoint(eager=True)
+    observed = up.observations().checkpoint(eager=True)  # the conflicts read them several times
+    conflicts = C.nav_conflicts(stored, observed).checkpoint(eager=True)
     plan = C.review_plan(selected_valid(up.staged), conflicts).checkpoint(eager=True)
     writes = plan.where(F.col("action") == "write").select("file_id")
     apply_files(store, up.incoming().join(writes, "file_id", "left_semi"), notes={
@@ -126,7 +127,8 @@ def confirm_held(store: HoldingsStore, up: Upload, plan: DataFrame) -> None:
     any other goes back to review, and the store notes its new conflicts as ``reopened``.
     """
     held = up.staged.join(plan.where("action = 'hold'"), "file_id", "left_semi")
-    found = C.nav_conflicts(store.read(), observations(held, up.rows)).checkpoint(eager=True)
+    observed = observations(held, up.rows).checkpoint(eager=True)
+    found = C.nav_conflicts(store.read(), observed).checkpoint(eager=True)
     same = store.noted(REVIEWED).join(C.conflict_signature(found), ["batch_id", "signature"], "left_semi")
     confirmed = held.join(same, "batch_id", "left_semi").select("file_id")
     reopened = held.join(same, "batch_id", "left_anti").select("batch_id").distinct().join(found, "batch_id", "left")
