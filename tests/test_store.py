@@ -304,6 +304,15 @@ def test_merge_moves_stored_rows_once(spark, parts):
         ("I0", 1.0, "kept"), ("I1", 2.0, "kept"), *[(f"I{i}", 1.0, "kept") for i in range(2, 6)], ("I7", 2.0, None), ("I9", 1.0, None)]
 
 
+def test_merge_and_last_wins_move_only_what_is_read(spark):
+    stored = holdings_df(spark, [holding("I1", D1, "A")])
+    moved = plan_of(merge_by_key(stored, stored)).split("Exchange ")[1]
+    assert "_k_isin" not in moved
+    _, _, incoming = staged_incoming(spark, [(1, 1, 0, "a.xlsx", 0, True, None)], [upload_row(1, 0, "I1", D1, "A")])
+    moved = plan_of(last_wins(incoming.checkpoint()).select("isin", "nav")).split("Exchange ")[1].split("Scan ")[0]
+    assert "nav" in moved and "target_name" not in moved
+
+
 def test_sequential_fill_reads_the_stored_table_once(spark, folder):
     day = dt.date(2026, 1, 5)
     holdings_df(spark, [holding("I1", day, "A", kind="fund")]).write.parquet(f"{folder}/stored")
